@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 # long.
 _FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
+# The first field of a line, quotes still in place.
+_FIRST_FIELD_PATTERN = r'^((?:[^,"]++|"[^"]*+(?:"|$))*+)'
+
 # One quoted span inside a raw field. Group 1 is the span's text; group 2 is
 # captured when another span starts right after the closing quote, which makes
 # the closing and opening quotes one escaped quote.
@@ -60,8 +63,11 @@ def blind_pieces(line: Column) -> Column:
 
 
 def first_field_unquoted(line: Column) -> Column:
-    """The line's first quote-aware field with its quoting removed."""
-    return field(raw_fields(line), 0)
+    """The line's first quote-aware field with its quoting removed.
+
+    Matches only the start of the line instead of splitting all of it.
+    """
+    return unquote(F.regexp_extract(line, _FIRST_FIELD_PATTERN, 1))
 
 
 def text_before_first_comma(line: Column) -> Column:

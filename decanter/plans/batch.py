@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from decanter.functions import values as V
 from decanter.operators import aggregate as agg
-from decanter.operators import classify, facts, headers, joins, validate, words
+from decanter.operators import analytics, approx, classify, facts, headers, joins, quality, upsert, validate, words
 from decanter.sources import lines as L
 
 SALES_TABLE = "liquor_csv.parquet"
@@ -202,3 +202,184 @@ def first_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def most_frequent_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.most_frequent_label(valid_labelled_sales(spark, tables_dir))
 
+
+
+# --- data quality ----------------------------------------------------------
+
+
+def duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_invoices(sale_line_table(spark, tables_dir))
+
+
+def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.conflicting_labels(feed_labels(spark, tables_dir))
+
+
+def unlabelled_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sales = facts.usable_sales(parsed_sales(spark, tables_dir))
+    return quality.unlabelled_invoices(sales, feed_labels(spark, tables_dir))
+
+
+def orphan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sale_invoices = quality.data_lines(sale_line_table(spark, tables_dir))
+    return quality.orphan_labels(sale_invoices, feed_labels(spark, tables_dir))
+
+
+def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sales = facts.usable_sales(parsed_sales(spark, tables_dir))
+    return quality.label_agreement(sales, feed_labels(spark, tables_dir))
+
+
+def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.city_name_variants(parsed_sales(spark, tables_dir))
+
+
+def location_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.location_quality(parsed_sales(spark, tables_dir))
+
+
+def field_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.field_count_histogram(parsed_sales(spark, tables_dir))
+
+
+def quote_blind_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quote_blind_mismatches(sale_line_table(spark, tables_dir))
+
+
+def label_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sale_rows = facts.sale_facts(parsed_sales(spark, tables_dir))
+    return quality.label_coverage_by_month(sale_rows, feed_labels(spark, tables_dir))
+
+
+def file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.file_audit(validate.line_outcomes(sale_line_table(spark, tables_dir)))
+
+
+def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.arrival_lateness(parsed_sales(spark, tables_dir))
+
+
+# --- keyed current versions ------------------------------------------------
+
+SALE_PAYLOAD = ["line_id", "arrived_at", "sale_date", "city", "location", "category_name", "sale_amount"]
+LABEL_PAYLOAD = ["label", "arrived_at", "line_id"]
+
+
+def upsert_sales_by_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current sale per invoice over the whole feed (one merge of everything)."""
+    candidates = parsed_sales(spark, tables_dir).where(F.col("n_fields") >= L.FULL_SALE_FIELDS)
+    rows = candidates.select("invoice", *SALE_PAYLOAD, F.lit(1).cast("bigint").alias("_versions"))
+    return upsert.latest_by_key(rows, "invoice", SALE_PAYLOAD, "versions")
+
+
+def merge_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current label per invoice over the whole label feed."""
+    rows = feed_labels(spark, tables_dir).select("invoice", *LABEL_PAYLOAD, F.lit(1).cast("bigint").alias("_versions"))
+    return upsert.latest_by_key(rows, "invoice", LABEL_PAYLOAD, "n_lines")
+
+
+# --- breakdowns by family, label, city and calendar month -----------------
+
+
+def family_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with a category field and their family."""
+    return classify.with_family(classify.with_category(parsed_sales(spark, tables_dir)))
+
+
+def valid_family_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify.with_family(facts.valid_sales(parsed_sales(spark, tables_dir)))
+
+
+def dated_valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full lines with a plain-decimal amount and a calendar sale date, with ``year_month``."""
+    sales = parsed_sales(spark, tables_dir).where(
+        (F.col("n_fields") >= L.FULL_SALE_FIELDS) & V.is_plain_decimal(F.col("sale_amount"))
+    )
+    dated = sales.withColumns(
+        {"year_month": V.year_month(F.col("sale_date")), "amount": V.exact_amount(F.col("sale_amount"))}
+    )
+    return dated.where(F.col("year_month").isNotNull() & F.col("amount").isNotNull())
+
+
+def family_counts_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return family_sales(spark, tables_dir).groupBy("city", "family").agg(F.count(F.lit(1)).alias("n"))
+
+
+def family_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return valid_family_sales(spark, tables_dir).groupBy("month", "family").agg(
+        agg.total_sales_expr().alias("total_sales"), F.count(F.lit(1)).alias("n_lines")
+    )
+
+
+def word_counts_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_counts(family_sales(spark, tables_dir), keys=("family",))
+
+
+def top_words_by_family(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return words.top_k_per_group(word_counts_by_family(spark, tables_dir), "family", k)
+
+
+def city_year_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    labelled = classify.with_label(dated_valid_sales(spark, tables_dir))
+    return agg.summarise(labelled, keys=("year_month", "city"))
+
+
+def top_cities_by_sales(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return analytics.top_by_total(facts.valid_sales(parsed_sales(spark, tables_dir)), "city", k)
+
+
+def city_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.city_month_rollup(facts.valid_sales(parsed_sales(spark, tables_dir)))
+
+
+def family_city_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.family_city_cube(valid_family_sales(spark, tables_dir))
+
+
+def family_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.share_within(family_counts_by_city(spark, tables_dir), "city", "family")
+
+
+def running_sales_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.running_sales_by_city(dated_valid_sales(spark, tables_dir))
+
+
+def month_over_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.month_over_month_sales(dated_valid_sales(spark, tables_dir))
+
+
+def city_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.city_centroids(parsed_sales(spark, tables_dir))
+
+
+def label_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return valid_labelled_sales(spark, tables_dir).groupBy("month", "label").agg(
+        F.count(F.lit(1)).alias("n_lines"), agg.total_sales_expr().alias("total_sales")
+    )
+
+
+def word_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_pair_counts(parsed_sales(spark, tables_dir))
+
+
+# --- estimates and samples -------------------------------------------------
+
+
+def approx_distinct_invoices_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = facts.valid_sales(parsed_sales(spark, tables_dir))
+    return approx.approx_distinct(valid, "city", "invoice").withColumnRenamed("n_distinct", "n_invoices")
+
+
+def approx_amount_quantiles_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    q = approx.approx_quantiles(valid_family_sales(spark, tables_dir), "family", "amount")
+    return q.select("family", F.col("q0").alias("p50"), F.col("q1").alias("p90"), F.col("q2").alias("p99"), F.col("n").alias("n_lines"))
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    occurrences = words.explode_words(classify.with_category(parsed_sales(spark, tables_dir)))
+    return approx.heavy_hitters(occurrences, "word", min_share)
+
+
+def sample_sales_by_city(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    valid = facts.valid_sales(parsed_sales(spark, tables_dir))
+    return approx.bernoulli_sample(valid, "line_id", fraction, seed).select("line_id", "city")

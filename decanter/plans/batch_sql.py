@@ -358,3 +358,259 @@ SELECT month, city, label AS top_label, n FROM (
   SELECT *, row_number() OVER (PARTITION BY month, city ORDER BY n DESC, label) AS rn FROM votes
 ) WHERE rn = 1
 """
+
+
+def _first_field(v: str) -> str:
+    return _unquote(f"""regexp_extract({v}, '^((?:[^,"]|"[^"]*(?:"|$))*)', 1)""")
+
+
+_DATA_LINES_CTE = f"""
+data_lines AS (
+  SELECT line_id, arrived_at, value, {_first_field('value')} AS invoice
+  FROM liquor_csv WHERE value <> '' AND NOT starts_with(value, 'Invoice')
+)"""
+
+_USABLE = "n_fields >= 23 AND length(sale_date) >= 2"
+
+DUPLICATE_INVOICES = f"""WITH {_DATA_LINES_CTE}
+SELECT invoice, count(*) AS n_lines, count(DISTINCT value) AS n_versions,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM data_lines GROUP BY invoice HAVING count(*) >= 2
+"""
+
+CONFLICTING_LABELS = f"""WITH {_LABEL_LINES_CTE}
+SELECT invoice, list_sort(list(DISTINCT label)) AS labels, count(*) AS n_lines
+FROM label_lines GROUP BY invoice HAVING count(DISTINCT label) >= 2
+"""
+
+UNLABELLED_INVOICES = f"""WITH {_SALES_CTE}, {_LABEL_LINES_CTE}
+SELECT invoice, count(*) AS n_lines FROM sales
+WHERE {_USABLE} AND invoice NOT IN (SELECT invoice FROM label_lines)
+GROUP BY invoice
+"""
+
+ORPHAN_LABELS = f"""WITH {_DATA_LINES_CTE}, {_LABEL_LINES_CTE}
+SELECT line_id, invoice, label FROM label_lines
+WHERE invoice NOT IN (SELECT invoice FROM data_lines)
+"""
+
+LABEL_AGREEMENT = f"""WITH {_SALES_CTE}, {_LABEL_LINES_CTE},
+cur AS (
+  SELECT invoice, category_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY invoice ORDER BY arrived_at DESC, line_id DESC) AS rn
+    FROM sales WHERE {_USABLE}
+  ) WHERE rn = 1
+),
+feed AS (SELECT invoice, min(label) AS feed_label FROM label_lines GROUP BY invoice)
+SELECT {_label('c.category_name')} AS rule_label, f.feed_label, count(*) AS n
+FROM cur c JOIN feed f USING (invoice) GROUP BY 1, 2
+"""
+
+_WS = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CITY_NAME_VARIANTS = f"""WITH {_SALES_CTE},
+keyed AS (
+  SELECT city, lower(regexp_replace(city, '^{_WS}+|{_WS}+$', '', 'g')) AS city_key
+  FROM sales WHERE n_fields >= 6
+)
+SELECT city_key, list_sort(list(DISTINCT city)) AS variants, count(*) AS n_lines
+FROM keyed WHERE city_key <> '' GROUP BY city_key HAVING count(DISTINCT city) >= 2
+"""
+
+LOCATION_QUALITY = f"""WITH {_SALES_CTE}
+SELECT CASE WHEN location = '' THEN 'empty' WHEN {_known('location')} THEN 'known' ELSE 'malformed' END AS status,
+       count(*) AS n
+FROM sales WHERE n_fields >= 8 GROUP BY 1
+"""
+
+FIELD_COUNT_HISTOGRAM = f"""WITH {_SALES_CTE}
+SELECT n_fields, count(*) AS n FROM sales GROUP BY n_fields
+"""
+
+QUOTE_BLIND_MISMATCHES = f"""WITH kept AS (
+  SELECT line_id, value,
+         regexp_extract_all(',' || value, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1) AS raw,
+         string_split(value, ',') AS p
+  FROM liquor_csv WHERE split_part(value, ',', 1) <> 'Invoice/Item Number'
+), cmp AS (
+  SELECT line_id,
+         CASE WHEN len(raw) >= 12 THEN {_unquote('raw[12]')} END AS quoted_category,
+         CASE WHEN len(p) >= 12 THEN p[12] END AS blind_category
+  FROM kept
+)
+SELECT line_id, quoted_category, blind_category,
+       CASE WHEN quoted_category IS NOT NULL THEN {_family('quoted_category')} END AS quoted_family,
+       CASE WHEN blind_category IS NOT NULL THEN {_family('blind_category')} END AS blind_family
+FROM cmp WHERE quoted_category IS DISTINCT FROM blind_category
+"""
+
+LABEL_COVERAGE_BY_MONTH = f"""WITH {_SALES_CTE}, {_LABEL_LINES_CTE},
+s AS (SELECT invoice, substring(sale_date, 1, 2) AS month FROM sales WHERE {_USABLE}),
+flagged AS (
+  SELECT month, invoice IN (SELECT invoice FROM label_lines) AS has_label FROM s
+)
+SELECT month, count(*) AS n_lines, count(*) FILTER (WHERE has_label) AS n_labelled,
+       CAST(count(*) FILTER (WHERE has_label) AS DOUBLE) / count(*) AS share
+FROM flagged GROUP BY month
+"""
+
+_ALL_OUTCOMES_CTE = f"""
+all_split AS (
+  SELECT line_id, file_name, line_no, arrived_at, value,
+         regexp_extract_all(',' || value, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1) AS raw
+  FROM liquor_csv
+),
+all_fields AS (
+  SELECT line_id, file_name, line_no, arrived_at, value, CAST(len(raw) AS INTEGER) AS n_fields,
+         {_field(1)} AS sale_date, {_field(7)} AS location, {_field(22)} AS sale_amount
+  FROM all_split
+),
+outcomes AS (
+  SELECT file_name, line_no, arrived_at,
+         CASE WHEN starts_with(value, 'Invoice') THEN 'header' ELSE coalesce({_REASON}, 'ok') END AS outcome
+  FROM all_fields
+)"""
+
+FILE_AUDIT = f"""WITH {_ALL_OUTCOMES_CTE}
+SELECT file_name, min(arrived_at) AS arrived_at, count(*) AS n_lines,
+       count(*) FILTER (WHERE outcome = 'header') AS n_header,
+       count(*) FILTER (WHERE outcome = 'ok') AS n_ok,
+       count(*) FILTER (WHERE outcome NOT IN ('header', 'ok')) AS n_bad,
+       coalesce(bool_or(outcome = 'header') FILTER (WHERE line_no = 1), false) AS header_first
+FROM outcomes GROUP BY file_name
+"""
+
+
+def _calendar_date(t: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN "
+        f"try_cast(printf('%s-%02d-%02d', split_part({t}, '/', 3), CAST(split_part({t}, '/', 1) AS INTEGER), "
+        f"CAST(split_part({t}, '/', 2) AS INTEGER)) AS DATE) "
+        f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({t} AS DATE) END)"
+    )
+
+
+ARRIVAL_LATENESS = f"""WITH {_SALES_CTE},
+d AS (SELECT {_calendar_date('sale_date')} AS sale_day, CAST(arrived_at AS DATE) AS arrival_day FROM sales WHERE n_fields >= 2)
+SELECT CAST(date_diff('day', sale_day, arrival_day) AS INTEGER) AS lateness_days, count(*) AS n
+FROM d WHERE sale_day IS NOT NULL GROUP BY 1
+"""
+
+UPSERT_SALES_BY_INVOICE = f"""WITH {_SALES_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY invoice ORDER BY arrived_at DESC, line_id DESC) AS rn,
+         count(*) OVER (PARTITION BY invoice) AS versions
+  FROM sales WHERE n_fields >= 23
+)
+SELECT invoice, line_id, arrived_at, sale_date, city, location, category_name, sale_amount, versions
+FROM ranked WHERE rn = 1
+"""
+
+MERGE_LABELS = f"""WITH {_LABEL_LINES_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY invoice ORDER BY arrived_at DESC, line_id DESC) AS rn,
+         count(*) OVER (PARTITION BY invoice) AS n_lines
+  FROM label_lines
+)
+SELECT invoice, label, arrived_at, line_id, n_lines FROM ranked WHERE rn = 1
+"""
+
+_FAMILY_LINES_CTE = f"""{_SALES_CTE},
+fam AS (SELECT *, {_family('category_name')} AS family FROM sales WHERE n_fields >= 12)"""
+
+FAMILY_COUNTS_BY_CITY = f"""WITH {_FAMILY_LINES_CTE}
+SELECT city, family, count(*) AS n FROM fam GROUP BY city, family
+"""
+
+FAMILY_SALES_BY_MONTH = f"""WITH {_VALID_CTE}
+SELECT month, family, CAST(sum(amount) AS DOUBLE) AS total_sales, count(*) AS n_lines
+FROM valid GROUP BY month, family
+"""
+
+_FAMILY_WORDS_CTE = f"""{_FAMILY_LINES_CTE},
+fw AS (
+  SELECT family, unnest(regexp_extract_all(category_name, '[^ \\t\\n\\r\\f]+')) AS word FROM fam
+),
+fwc AS (SELECT family, word, count(*) AS n FROM fw GROUP BY family, word)"""
+
+WORD_COUNTS_BY_FAMILY = f"""WITH {_FAMILY_WORDS_CTE}
+SELECT family, word, n FROM fwc
+"""
+
+TOP_WORDS_BY_FAMILY = f"""WITH {_FAMILY_WORDS_CTE}
+SELECT family, CAST(rank AS INTEGER) AS rank, word, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY family ORDER BY n DESC, word) AS rank FROM fwc
+) WHERE rank <= 5
+"""
+
+_DATED_CTE = f"""{_SALES_CTE},
+dated AS (
+  SELECT *, strftime({_calendar_date('sale_date')}, '%Y-%m') AS year_month,
+         CAST(sale_amount AS DECIMAL(28, 9)) AS amount,
+         {_label('category_name')} AS label,
+         {_lon('location')} AS longitude,
+         {_lat('location')} AS latitude
+  FROM sales
+  WHERE n_fields >= 23 AND regexp_full_match(sale_amount, {_PLAIN})
+    AND {_calendar_date('sale_date')} IS NOT NULL
+)"""
+
+CITY_YEAR_MONTH_SUMMARY = f"""WITH {_DATED_CTE},
+{_summary('dated', keys='year_month, city')}
+"""
+
+TOP_CITIES_BY_SALES = f"""WITH {_VALID_CTE},
+t AS (SELECT city, sum(amount) AS total FROM valid GROUP BY city)
+SELECT CAST(rank AS INTEGER) AS rank, city, CAST(total AS DOUBLE) AS total_sales FROM (
+  SELECT *, row_number() OVER (ORDER BY total DESC, city) AS rank FROM t
+) WHERE rank <= 10
+"""
+
+CITY_MONTH_ROLLUP = f"""WITH {_VALID_CTE}
+SELECT CASE grouping(month, city) WHEN 0 THEN 'month_city' WHEN 1 THEN 'month' ELSE 'all' END AS level,
+       month, city, CAST(sum(amount) AS DOUBLE) AS total_sales, count(*) AS n_lines
+FROM valid GROUP BY ROLLUP (month, city)
+"""
+
+FAMILY_CITY_CUBE = f"""WITH {_VALID_CTE}
+SELECT family, city, count(*) AS n_lines, CAST(sum(amount) AS DOUBLE) AS total_sales
+FROM valid GROUP BY CUBE (family, city)
+"""
+
+FAMILY_SHARE_BY_CITY = f"""WITH {_FAMILY_LINES_CTE},
+c AS (SELECT city, family, count(*) AS n FROM fam GROUP BY city, family)
+SELECT city, family, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY city) AS share FROM c
+"""
+
+RUNNING_SALES_BY_CITY = f"""WITH {_DATED_CTE},
+m AS (SELECT city, year_month, sum(amount) AS total FROM dated GROUP BY city, year_month)
+SELECT city, year_month, CAST(total AS DOUBLE) AS month_total,
+       CAST(sum(total) OVER (PARTITION BY city ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_total
+FROM m
+"""
+
+MONTH_OVER_MONTH_SALES = f"""WITH {_DATED_CTE},
+m AS (SELECT city, year_month, sum(amount) AS total FROM dated GROUP BY city, year_month)
+SELECT a.city, a.year_month, CAST(a.total AS DOUBLE) AS total, CAST(b.total AS DOUBLE) AS prev_total,
+       CAST(a.total - b.total AS DOUBLE) AS change
+FROM m a LEFT JOIN m b
+  ON a.city = b.city
+ AND b.year_month = strftime(CAST(a.year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+"""
+
+CITY_CENTROIDS = f"""WITH {_SALES_CTE},
+p AS (SELECT city, {_lon('location')} AS longitude, {_lat('location')} AS latitude FROM sales WHERE n_fields >= 8)
+SELECT city, avg(longitude) AS longitude, avg(latitude) AS latitude, count(*) AS n_points
+FROM p WHERE longitude IS NOT NULL GROUP BY city
+"""
+
+LABEL_SALES_BY_MONTH = f"""WITH {_VALID_CTE}
+SELECT month, label, count(*) AS n_lines, CAST(sum(amount) AS DOUBLE) AS total_sales
+FROM valid GROUP BY month, label
+"""
+
+WORD_PAIR_COUNTS = f"""WITH {_SALES_CTE},
+w AS (SELECT regexp_extract_all(category_name, '[^ \\t\\n\\r\\f]+') AS ws FROM sales WHERE n_fields >= 12),
+pairs AS (SELECT ws[i] AS first, ws[i + 1] AS second FROM w, range(1, len(ws)) AS r(i))
+SELECT first, second, count(*) AS n FROM pairs GROUP BY first, second
+"""

@@ -13,19 +13,17 @@ from pyspark.sql import DataFrame, Row
 FEEDS = ("liquor_csv", "label_tsv", "enriched_tsv")
 
 
-def _norm(v, digits: int = 9):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, Row):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x, digits) for x in v.values())
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.{digits}g}") if v != 0 else 0.0
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     if isinstance(v, dt.datetime):
@@ -33,6 +31,42 @@ def _norm(v, digits: int = 9):
     return v
 
 
+def _exact_part(v):
+    """The value with every float replaced by a marker, for matching rows."""
+    if isinstance(v, float):
+        return "<float>"
+    if isinstance(v, tuple):
+        return tuple(_exact_part(x) for x in v)
+    return v
+
+
+def _floats(v) -> list[float]:
+    if isinstance(v, float):
+        return [v]
+    if isinstance(v, tuple):
+        return [f for x in v for f in _floats(x)]
+    return []
+
+
+def _sort_key(row):
+    return repr(_exact_part(row)), _floats(row)
+
+
+def same_rows(got: Counter, expected: Counter, rel: float = 1e-9) -> tuple[list, list]:
+    """Rows only in ``expected`` and rows only in ``got``; floats match within ``rel``."""
+    missing = expected - got
+    extra = got - expected
+    a = sorted(missing.elements(), key=_sort_key)
+    b = sorted(extra.elements(), key=_sort_key)
+    if len(a) == len(b) and all(
+        _exact_part(x) == _exact_part(y)
+        and all(math.isclose(p, q, rel_tol=rel, abs_tol=1e-12) for p, q in zip(_floats(x), _floats(y)))
+        for x, y in zip(a, b)
+    ):
+        return [], []
+    return a, b
+
+
 def spark_rows(df: DataFrame) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in df.collect())
 
@@ -53,9 +87,8 @@ def assert_same(df: DataFrame, sql: str, folder: str) -> None:
     cols, expected = duckdb_rows(sql, folder)
     assert df.columns == cols, (df.columns, cols)
     got = spark_rows(df)
-    missing = expected - got
-    extra = got - expected
+    missing, extra = same_rows(got, expected)
     assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
-        f"missing e.g. {list(missing)[:3]}, unexpected e.g. {list(extra)[:3]}"
+        f"{len(missing)} rows missing, {len(extra)} unexpected; "
+        f"missing e.g. {missing[:3]}, unexpected e.g. {extra[:3]}"
     )

@@ -37,6 +37,34 @@ JOBS = [
     "total_sales",
     "first_location",
     "most_frequent_label",
+    "duplicate_invoices",
+    "conflicting_labels",
+    "unlabelled_invoices",
+    "orphan_labels",
+    "label_agreement",
+    "city_name_variants",
+    "location_quality",
+    "field_count_histogram",
+    "quote_blind_mismatches",
+    "label_coverage_by_month",
+    "file_audit",
+    "arrival_lateness",
+    "upsert_sales_by_invoice",
+    "merge_labels",
+    "family_counts_by_city",
+    "family_sales_by_month",
+    "word_counts_by_family",
+    "top_words_by_family",
+    "city_year_month_summary",
+    "top_cities_by_sales",
+    "city_month_rollup",
+    "family_city_cube",
+    "family_share_by_city",
+    "running_sales_by_city",
+    "month_over_month_sales",
+    "city_centroids",
+    "label_sales_by_month",
+    "word_pair_counts",
 ]
 
 
