@@ -35,8 +35,14 @@ _QUOTED_SPAN = r'"([^"]*+)(?:"(?=(")?)|$)'
 
 
 def raw_fields(line: Column) -> Column:
-    """Array of the line's quote-aware fields, quotes still in place."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
+    """Array of the line's quote-aware fields, quotes still in place.
+
+    A line without any quote splits at every comma, which the literal split
+    does several times faster than the pattern; only quoted lines pay for it.
+    """
+    return F.when(line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)).otherwise(
+        F.split(line, ",", -1)
+    )
 
 
 def unquote(raw_field: Column) -> Column:
