@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from decanter.functions import values as V
 from decanter.operators import aggregate as agg
-from decanter.operators import analytics, approx, classify, facts, headers, joins, quality, upsert, validate, words
+from decanter.operators import analytics, approx, classify, facts, graph, headers, joins, ml, quality, upsert, validate, words
 from decanter.sources import lines as L
 
 SALES_TABLE = "liquor_csv.parquet"
@@ -383,3 +383,52 @@ def approx_top_words(spark: SparkSession, tables_dir: str, min_share: float = 0.
 def sample_sales_by_city(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     valid = facts.valid_sales(parsed_sales(spark, tables_dir))
     return approx.bernoulli_sample(valid, "line_id", fraction, seed).select("line_id", "city")
+
+
+# --- graphs and models -----------------------------------------------------
+
+
+def word_cooccurrence_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sales = classify.with_category(parsed_sales(spark, tables_dir))
+    nodes = words.explode_words(sales).select(F.col("word").alias("node")).distinct()
+    edges = graph.undirected_edges(words.word_pairs(sales))
+    comps = graph.connected_components(nodes, edges)
+    return comps.select(F.col("node").alias("word"), "component")
+
+
+def known_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(line_id, city, longitude, latitude) of lines with a readable point."""
+    sales = parsed_sales(spark, tables_dir).where(F.col("n_fields") >= 8)
+    pts = L.materialize(sales, "_p", V.point_struct(F.col("location")))
+    return pts.where(F.col("_p").isNotNull()).select("line_id", "city", "_p.longitude", "_p.latitude")
+
+
+def location_kmeans(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Regional clusters of known sale points: centre and size of each."""
+    _, centres = ml.location_clusters(known_points(spark, tables_dir), k=k)
+    return centres
+
+
+def label_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(invoice, category_name, label) for full sale lines joined to feed labels."""
+    sales = parsed_sales(spark, tables_dir).where(F.col("n_fields") >= L.FULL_SALE_FIELDS)
+    labels = ml.clean_labels(feed_labels(spark, tables_dir)).select("invoice", "label")
+    return sales.select("invoice", "category_name").join(labels, "invoice")
+
+
+def label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted label of every sale invoice the labeller missed."""
+    sales = parsed_sales(spark, tables_dir).where(F.col("n_fields") >= L.FULL_SALE_FIELDS)
+    model = ml.train_label_model(label_training_rows(spark, tables_dir))
+    current = quality.current_lines(sales.select("invoice", "arrived_at", "line_id", "category_name"))
+    missed = current.join(feed_labels(spark, tables_dir).select("invoice").distinct(), "invoice", "left_anti")
+    return ml.predict_labels(model, missed.select("invoice", "category_name")).select("invoice", "label")
+
+
+def monthly_totals_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_totals(dated_valid_sales(spark, tables_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next calendar month's total per city from its monthly history."""
+    return ml.monthly_forecast(monthly_totals_by_city(spark, tables_dir))

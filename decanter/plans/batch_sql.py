@@ -614,3 +614,16 @@ w AS (SELECT regexp_extract_all(category_name, '[^ \\t\\n\\r\\f]+') AS ws FROM s
 pairs AS (SELECT ws[i] AS first, ws[i + 1] AS second FROM w, range(1, len(ws)) AS r(i))
 SELECT first, second, count(*) AS n FROM pairs GROUP BY first, second
 """
+
+WORD_COOCCURRENCE_COMPONENTS = f"""WITH RECURSIVE {_SALES_CTE},
+w AS (SELECT regexp_extract_all(category_name, '[^ \\t\\n\\r\\f]+') AS ws FROM sales WHERE n_fields >= 12),
+nodes AS (SELECT DISTINCT unnest(ws) AS word FROM w),
+pairs AS (SELECT ws[i] AS a, ws[i + 1] AS b FROM w, range(1, len(ws)) AS r(i)),
+edges AS (SELECT a AS src, b AS dst FROM pairs UNION SELECT b, a FROM pairs),
+reach(word, other) AS (
+  SELECT word, word FROM nodes
+  UNION
+  SELECT r.word, e.dst FROM reach r JOIN edges e ON r.other = e.src
+)
+SELECT word, min(other) AS component FROM reach GROUP BY word
+"""

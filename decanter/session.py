@@ -34,15 +34,16 @@ def build_session(master: str | None = None, app_name: str = "decanter", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder.
 
-    Jobs that cut lineage or keep streaming progress write below this
-    folder. It must be set, because a machine-local folder does not survive
-    the loss of the machine.
+    Taken from ``spark.checkpoint.dir``, or else from the folder set on the
+    SparkContext with ``setCheckpointDir``. Jobs that cut lineage or keep
+    streaming progress write below it, so it must be a shared folder: a
+    machine-local folder does not survive the loss of the machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
