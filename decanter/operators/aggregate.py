@@ -24,25 +24,27 @@ def total_sales_expr(amount: str = "amount") -> Column:
     return F.sum(F.col(amount)).cast("double")
 
 
-def lowest_known_point_expr(invoice: str = "invoice", location: str = "location") -> Column:
+def lowest_known_point_expr(invoice: str = "invoice", point: str = "_point") -> Column:
     """struct(invoice, longitude, latitude) of the lowest invoice with a known point.
 
-    Equal invoices fall to the lower longitude, then latitude. NULL when no
-    line of the group has a known point.
+    ``point`` names a column made by :func:`with_point`. Equal invoices fall
+    to the lower longitude, then latitude. NULL when no line of the group has
+    a known point.
     """
-    point = V.point_struct(F.col(location))
+    p = F.col(point)
     return F.min(
         F.when(
-            point.isNotNull(),
-            F.struct(
-                F.col(invoice).alias("invoice"),
-                point.longitude.alias("longitude"),
-                point.latitude.alias("latitude"),
-            ),
+            p.isNotNull(),
+            F.struct(F.col(invoice).alias("invoice"), p.longitude.alias("longitude"), p.latitude.alias("latitude")),
         )
     )
 
 
+def with_point(df: DataFrame, location: str = "location") -> DataFrame:
+    """Add ``_point`` = struct(longitude, latitude) of the location text, read once per row."""
+    return df.withColumn("_point", V.point_struct(F.col(location)))
+
+
 def top_label_expr(label: str = "label") -> Column:
     """Most frequent non-NULL label; ties go to the lowest label."""
     return F.mode(F.col(label), deterministic=True)
@@ -56,7 +58,8 @@ def total_sales(valid: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFra
 
 def first_location(valid: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
     return (
-        valid.groupBy(*keys)
+        with_point(valid)
+        .groupBy(*keys)
         .agg(lowest_known_point_expr().alias("_p"))
         .select(*keys, "_p.invoice", "_p.longitude", "_p.latitude")
     )
@@ -84,7 +87,8 @@ def summarise(labelled: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFr
     columns; a NULL label adds to the total but does not vote.
     """
     return (
-        labelled.groupBy(*keys)
+        with_point(labelled)
+        .groupBy(*keys)
         .agg(
             lowest_known_point_expr().alias("_p"),
             top_label_expr().alias("top_label"),

@@ -67,7 +67,7 @@ def label_pipeline(num_features: int = 1 << 16) -> Pipeline:
     grams = NGram(n=4, inputCol="_letters", outputCol="_grams")
     both = SQLTransformer(statement="SELECT *, concat(_words, _grams) AS _tokens FROM __THIS__")
     tf = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=num_features)
-    nb = NaiveBayes(featuresCol="features", labelCol="_y", predictionCol="_p", modelType="multinomial", smoothing=1.0)
+    nb = NaiveBayes(featuresCol="features", labelCol="_y", weightCol="weight", predictionCol="_p", modelType="multinomial", smoothing=1.0)
     return Pipeline(stages=[words, letters, grams, both, tf, nb])
 
 
@@ -80,8 +80,9 @@ class LabelModel:
 
 
 def train_label_model(training: DataFrame) -> LabelModel:
-    """Fit on (category_name, label) rows."""
-    rows = training.select("category_name", "label")
+    """Fit on (category_name, label) rows with an optional ``weight`` (default 1)."""
+    weight = F.col("weight") if "weight" in training.columns else F.lit(1.0)
+    rows = training.select("category_name", "label", weight.cast("double").alias("weight"))
     indexer = StringIndexer(inputCol="label", outputCol="_y").fit(rows)
     return LabelModel(label_pipeline().fit(indexer.transform(rows)), tuple(indexer.labels))
 

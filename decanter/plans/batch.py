@@ -410,19 +410,33 @@ def location_kmeans(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFra
 
 
 def label_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(invoice, category_name, label) for full sale lines joined to feed labels."""
+    """(category_name, label, weight): invoices whose sale line and feed label pair up.
+
+    Sale and label lines are first reduced to distinct (invoice, category)
+    and (invoice, label) pairs, so an invoice delivered many times adds one
+    vote per pair instead of one per combination of lines; the training set
+    then has at most one row per distinct category name and label.
+    """
     sales = parsed_sales(spark, tables_dir).where(F.col("n_fields") >= L.FULL_SALE_FIELDS)
-    labels = ml.clean_labels(feed_labels(spark, tables_dir)).select("invoice", "label")
-    return sales.select("invoice", "category_name").join(labels, "invoice")
+    categories = sales.select("invoice", "category_name").distinct()
+    labels = ml.clean_labels(feed_labels(spark, tables_dir)).select("invoice", "label").distinct()
+    pairs = categories.join(labels, "invoice")
+    return pairs.groupBy("category_name", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
 def label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted label of every sale invoice the labeller missed."""
+    """Predicted label of every sale invoice the labeller missed.
+
+    The model scores each distinct category name once; the invoices take the
+    label of their current line's category name by a join.
+    """
     sales = parsed_sales(spark, tables_dir).where(F.col("n_fields") >= L.FULL_SALE_FIELDS)
     model = ml.train_label_model(label_training_rows(spark, tables_dir))
     current = quality.current_lines(sales.select("invoice", "arrived_at", "line_id", "category_name"))
     missed = current.join(feed_labels(spark, tables_dir).select("invoice").distinct(), "invoice", "left_anti")
-    return ml.predict_labels(model, missed.select("invoice", "category_name")).select("invoice", "label")
+    names = missed.select("category_name").distinct()
+    scored = ml.predict_labels(model, names).select("category_name", "label")
+    return missed.join(scored, "category_name").select("invoice", "label")
 
 
 def monthly_totals_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:

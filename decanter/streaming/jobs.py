@@ -208,29 +208,20 @@ def current_validation(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def start_invoice_dedupe(spark: SparkSession, paths: StreamPaths, trigger=None, max_files: int = 50) -> StreamingQuery:
     """Pass on the first delivered line of each invoice.
 
-    Files are taken in arrival order, so an invoice's first line is in the
-    first micro-batch that holds the invoice. Each micro-batch keeps its
-    earliest line per invoice (earliest arrival, then lowest line id) and
-    drops invoices that earlier micro-batches already passed on; the output
-    table itself is the record of seen invoices.
+    A stateful aggregation keeps, per invoice, the line with the earliest
+    arrival (then the lowest line id) in the state store; each micro-batch
+    touches only the invoices it holds. Updated invoices go to a changelog,
+    so a later copy with the same first line rewrites the same value, and an
+    equal-arrival line with a lower id in a later micro-batch still wins.
     """
-
-    def keep_first(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        firsts = batch.groupBy("invoice").agg(
-            F.min_by(F.struct("line_id", "arrived_at", "value"), F.struct("arrived_at", "line_id")).alias("_f")
-        ).select("invoice", "_f.*")
-        if T.table_exists(session, paths.output):
-            seen = T.read_batches(session, paths.output).where(F.col(T.BATCH_COLUMN) < batch_id).select("invoice")
-            firsts = firsts.join(seen, "invoice", "left_anti")
-        T.write_batch_partition(firsts, paths.output, batch_id)
-
     lines = data_lines(line_stream(spark, paths.landing, max_files=max_files))
-    return _start(lines, paths, "append", lambda w: w.foreachBatch(keep_first), trigger, "invoice_dedupe")
+    first = F.min_by(F.struct("line_id", "arrived_at", "value"), F.struct("arrived_at", "line_id"))
+    firsts = lines.groupBy("invoice").agg(first.alias("_f")).select("invoice", "_f.line_id", "_f.arrived_at", "_f.value")
+    return _changelog(firsts, paths, trigger, "invoice_dedupe")
 
 
 def current_first_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return T.read_batches(spark, paths.output).select("invoice", "line_id", "arrived_at", "value")
+    return T.read_current(spark, paths.output, ["invoice"]).select("invoice", "line_id", "arrived_at", "value")
 
 
 # --- event time ------------------------------------------------------------
