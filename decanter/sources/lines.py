@@ -45,19 +45,26 @@ def read_line_table(spark: SparkSession, path: str, schema: str = SALE_LINE_SCHE
     Parsing text is the costliest step of every job, so the scan must feed
     every core. A large feed already splits into many file and row-group
     partitions and is returned untouched; only a scan narrower than the
-    cluster (a few big row groups) is spread round-robin, which costs one
-    shuffle of the raw lines and then runs the parse on all cores.
+    cluster (a few big row groups) is spread by line identity, which costs
+    one shuffle of the raw lines and then runs the parse on all cores.
     """
     df = spark.read.schema(schema).parquet(path)
     return spread_narrow_input(df)
 
 
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+def spread_narrow_input(df: DataFrame, key: str = "line_id") -> DataFrame:
+    """Spread ``df`` over the default parallelism if it has fewer partitions.
+
+    Rows are placed by a hash of their ``key`` (the line identity), which is
+    deterministic on a retry without the local sort a round-robin spread
+    needs; a table without the key is spread round-robin.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if key in df.columns:
+        return df.repartition(cores, F.col(key))
+    return df.repartition(cores)
 
 
 def materialize(df: DataFrame, name: str, expr: Column) -> DataFrame:
