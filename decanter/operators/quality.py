@@ -88,22 +88,31 @@ def label_agreement(sales: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def city_key(city) -> F.Column:
-    """City without outer white space, lower-cased."""
-    return F.lower(F.regexp_replace(city, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+def spelling_key(text) -> F.Column:
+    """Text without outer white space, lower-cased."""
+    return F.lower(F.regexp_replace(text, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
 
 
-def city_name_variants(sales: DataFrame) -> DataFrame:
-    """Keys spelled two or more ways when case and outer spaces are ignored."""
-    keyed = sales.where(F.col("n_fields") >= 6).withColumn("city_key", city_key(F.col("city")))
+def spelling_variants(df: DataFrame, col: str, key_name: str) -> DataFrame:
+    """Keys of ``col`` spelled two or more ways when case and outer spaces are ignored.
+
+    The distinct spellings of one key are few, so collecting them per key
+    stays small however many lines share the key.
+    """
+    keyed = df.withColumn(key_name, spelling_key(F.col(col)))
     return (
-        keyed.where(F.col("city_key") != "")
-        .groupBy("city_key")
-        .agg(F.array_sort(F.collect_set("city")).alias("variants"), F.count(F.lit(1)).alias("n_lines"))
+        keyed.where(F.col(key_name) != "")
+        .groupBy(key_name)
+        .agg(F.array_sort(F.collect_set(col)).alias("variants"), F.count(F.lit(1)).alias("n_lines"))
         .where(F.size("variants") >= 2)
     )
 
 
+def city_name_variants(sales: DataFrame) -> DataFrame:
+    """Cities spelled two or more ways when case and outer spaces are ignored."""
+    return spelling_variants(sales.where(F.col("n_fields") >= 6), "city", "city_key")
+
+
 def location_quality(sales: DataFrame) -> DataFrame:
     return (
         sales.where(F.col("n_fields") >= 8)

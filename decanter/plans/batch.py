@@ -446,3 +446,30 @@ def monthly_totals_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next calendar month's total per city from its monthly history."""
     return ml.monthly_forecast(monthly_totals_by_city(spark, tables_dir))
+
+
+# --- reports for rule and feed upkeep ---------------------------------------
+
+
+def current_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest delivered full line of every invoice (corrections replace, re-sends collapse)."""
+    candidates = parsed_sales(spark, tables_dir).where(F.col("n_fields") >= L.FULL_SALE_FIELDS)
+    return quality.current_lines(candidates.select("invoice", "arrived_at", "line_id", "n_fields", "sale_date", "city", "location", "category_name", "sale_amount"))
+
+
+def city_month_summary_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City and month summary counting each invoice once, by its latest delivery."""
+    return agg.summarise(classify.with_label(facts.valid_sales(current_sale_lines(spark, tables_dir))))
+
+
+def category_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category names spelled more than one way when case and outer white space are ignored."""
+    sales = classify.with_category(parsed_sales(spark, tables_dir))
+    return quality.spelling_variants(sales, "category_name", "category_key")
+
+
+def unclassified_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category names that no family rule or no label rule matches, with their line counts."""
+    sales = classify.with_label(classify.with_family(classify.with_category(parsed_sales(spark, tables_dir))))
+    missed = sales.where((F.col("family") == "MISC") | (F.col("label") == "Other"))
+    return missed.groupBy("category_name", "family", "label").agg(F.count(F.lit(1)).alias("n_lines"))

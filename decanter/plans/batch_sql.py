@@ -627,3 +627,36 @@ reach(word, other) AS (
 )
 SELECT word, min(other) AS component FROM reach GROUP BY word
 """
+
+CITY_MONTH_SUMMARY_CURRENT = f"""WITH {_SALES_CTE},
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY invoice ORDER BY arrived_at DESC, line_id DESC) AS rn
+    FROM sales WHERE n_fields >= 23
+  ) WHERE rn = 1
+),
+valid AS (
+  SELECT *, substring(sale_date, 1, 2) AS month, CAST(sale_amount AS DECIMAL(28, 9)) AS amount,
+         {_label('category_name')} AS label, {_lon('location')} AS longitude, {_lat('location')} AS latitude
+  FROM cur WHERE length(sale_date) >= 2 AND regexp_full_match(sale_amount, {_PLAIN})
+),
+{_summary('valid')}
+"""
+
+CATEGORY_NAME_VARIANTS = f"""WITH {_SALES_CTE},
+keyed AS (
+  SELECT category_name, lower(regexp_replace(category_name, '^{_WS}+|{_WS}+$', '', 'g')) AS category_key
+  FROM sales WHERE n_fields >= 12
+)
+SELECT category_key, list_sort(list(DISTINCT category_name)) AS variants, count(*) AS n_lines
+FROM keyed WHERE category_key <> '' GROUP BY category_key HAVING count(DISTINCT category_name) >= 2
+"""
+
+UNCLASSIFIED_CATEGORIES = f"""WITH {_SALES_CTE},
+c AS (
+  SELECT category_name, {_family('category_name')} AS family, {_label('category_name')} AS label
+  FROM sales WHERE n_fields >= 12
+)
+SELECT category_name, family, label, count(*) AS n_lines FROM c
+WHERE family = 'MISC' OR label = 'Other' GROUP BY ALL
+"""

@@ -59,8 +59,12 @@ def spread_narrow_input(df: DataFrame, key: str = "line_id") -> DataFrame:
     deterministic on a retry without the local sort a round-robin spread
     needs; a table without the key is spread round-robin.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= cores:
         return df
     if key in df.columns:
         return df.repartition(cores, F.col(key))

@@ -65,6 +65,9 @@ JOBS = [
     "city_centroids",
     "label_sales_by_month",
     "word_pair_counts",
+    "city_month_summary_current",
+    "category_name_variants",
+    "unclassified_categories",
 ]
 
 
