@@ -100,18 +100,29 @@ def current_word_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def start_top_words(spark: SparkSession, paths: StreamPaths, k: int = 20, trigger=None, max_files: int = 50) -> StreamingQuery:
-    """Top k words, recomputed after every micro-batch from the full running counts.
-
-    The counts go to ``output/counts`` as a changelog; the ranking of all
-    counts so far goes to ``output/top``, one partition per micro-batch.
+    """Top k words, kept exact from the running counts as files arrive.
+
+    Counts only grow, so a word outside the previous top k that received no
+    new occurrences cannot enter it. Each micro-batch therefore ranks just
+    the previous top k together with the words whose counts it changed: the
+    work per batch is the batch's own words plus k rows, however long the
+    job has run. Updated counts go to ``output/counts`` as a changelog and
+    each batch's top k to ``output/top``.
     """
     counts_path = os.path.join(paths.output, "counts")
     top_path = os.path.join(paths.output, "top")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         T.write_batch_partition(batch, counts_path, batch_id)
-        current = T.read_current(batch.sparkSession, counts_path, ["word"])
-        T.write_batch_partition(words.top_k(current, k), top_path, batch_id)
+        updated = session.read.parquet(counts_path).where(F.col(T.BATCH_COLUMN) == batch_id).select("word", "n")
+        candidates = updated
+        if T.table_exists(session, top_path):
+            before = T.read_batches(session, top_path).where(F.col(T.BATCH_COLUMN) < batch_id)
+            last = before.agg(F.max(T.BATCH_COLUMN).alias("_b"))
+            previous = before.join(F.broadcast(last), before[T.BATCH_COLUMN] == last["_b"]).select("word", "n")
+            candidates = updated.unionByName(previous.join(updated.select("word"), "word", "left_anti"))
+        T.write_batch_partition(words.top_k(candidates, k), top_path, batch_id)
 
     sales = L.sale_lines(line_stream(spark, paths.landing, max_files=max_files))
     return _start(words.word_counts(sales), paths, "update", lambda w: w.foreachBatch(publish), trigger, "top_words")
