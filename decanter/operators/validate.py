@@ -74,8 +74,8 @@ def validate_sales(sales: DataFrame) -> DataFrame:
 def line_outcomes(lines: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
     """Every raw line with its outcome: ``header``, a failure reason or ``ok``.
 
-    The header test runs on the raw text before the split, so header lines
-    are never parsed.
+    The header test looks at the raw text, so a header line is ``header``
+    whatever its fields hold.
     """
     header = is_header_by_prefix(F.col("value"), prefix)
     parsed = with_sale_fields(lines)
@@ -90,6 +90,23 @@ def validation_summary(lines: DataFrame, prefix: str = HEADER_PREFIX) -> DataFra
     return line_outcomes(lines, prefix).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
+def enforce_valid(sales: DataFrame, on_error: str = "fail", summary_only: bool = True) -> DataFrame:
+    """Keep the lines that pass; stop at the first failing line or drop the failing ones.
+
+    With ``on_error='fail'`` the check is an ``assert_true`` inside the
+    filter, so it runs in the tasks as the lines stream past and the error
+    names the line and its reason; no separate pass over the data is made.
+    ``summary_only`` uses the summary's checks (a malformed point passes).
+    """
+    if on_error not in ("fail", "drop"):
+        raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
+    checked = with_summary_validity(sales) if summary_only else with_reason(sales)
+    if on_error == "drop":
+        return checked.where(F.col("reason").isNull()).drop("reason")
+    message = F.concat(F.lit("invalid sale line "), F.col("line_id").cast("string"), F.lit(": "), F.col("reason"))
+    return checked.where(F.assert_true(F.col("reason").isNull(), message).isNull()).drop("reason")
+
+
 def check_quarantine(quarantine: DataFrame, on_error: str = "continue") -> int:
     """Count quarantined lines and stop the run when ``on_error='fail'``.
 

@@ -101,6 +101,21 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_sales_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed sale table straight from delivered comma-separated text files."""
+    return read_sales(read_text_lines(spark, path))
+
+
+def read_label_files(spark: SparkSession, path: str) -> DataFrame:
+    """Invoice labels straight from delivered tab-separated text files."""
+    return read_labels(read_text_lines(spark, path))
+
+
+def read_enriched_files(spark: SparkSession, path: str) -> DataFrame:
+    """The joined-line archive straight from its tab-separated text files."""
+    return read_enriched(read_text_lines(spark, path).drop("arrived_at"))
+
+
 def is_header_by_prefix(value: Column, prefix: str = HEADER_PREFIX) -> Column:
     return value.startswith(prefix)
 

@@ -76,3 +76,18 @@ def test_quote_rules(spark, line, fields):
     df = spark.createDataFrame([(line,)], "value string")
     got = df.select(F.transform(raw_fields(F.col("value")), unquote).alias("f")).collect()[0].f
     assert got == fields
+
+
+def test_invalid_lines_stop_or_drop(spark, tmp_path):
+    from pyspark.errors import PySparkException
+
+    from decanter.operators.validate import enforce_valid
+    from decanter.sources import lines as L
+
+    # Made-up lines: one good, one with an amount that is not a plain number.
+    rows = [(1, "f", 1, None, "A,01/02/2020" + ",x" * 20 + ",1.00"), (2, "f", 2, None, "B,01/02/2020" + ",x" * 20 + ",$1.00")]
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, arrived_at timestamp, value string")
+    sales = L.sale_lines(df)
+    assert [r.line_id for r in enforce_valid(sales, "drop").collect()] == [1]
+    with pytest.raises(PySparkException, match="invalid sale line 2: bad_amount"):
+        enforce_valid(sales, "fail").collect()

@@ -33,3 +33,19 @@ def test_tsv_round_trip_keeps_empty_and_null(spark, scratch_dir):
     write_tsv(df, path, trailing_tab=True, single_file=True)
     back = spark.read.text(path).select(F.split("value", "\t", -1).alias("p")).collect()
     assert sorted(r.p for r in back) == [["a", "", "null", "1.5", ""], ["b c", " x ", "y", "null", ""]]
+
+
+def test_label_and_archive_files(spark, scratch_dir):
+    # Made-up labeller and archive lines, including a line without a tab.
+    labels = os.path.join(scratch_dir, "labels")
+    os.makedirs(labels)
+    with open(os.path.join(labels, "batch.tsv"), "w", encoding="utf-8") as fh:
+        fh.write("INV-1\tRum\nINV-2\tVodka\textra\nINV-3\n")
+    got = sorted((r.invoice, r.label) for r in L.read_label_files(spark, labels).collect())
+    assert got == [("INV-1", "Rum"), ("INV-2", "Vodka"), ("INV-3", None)]
+    archive = os.path.join(scratch_dir, "archive")
+    os.makedirs(archive)
+    with open(os.path.join(archive, "part-r-00000"), "w", encoding="utf-8") as fh:
+        fh.write("OLD-1\t01\tAlden\t5.00\tPOINT (null,null)\tRum\t\nOLD-2\tVodka\t\n")
+    got = {r.invoice: (r.n_fields, r.label) for r in L.read_enriched_files(spark, archive).collect()}
+    assert got == {"OLD-1": (6, "Rum"), "OLD-2": (2, None)}
