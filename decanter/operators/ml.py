@@ -1,7 +1,7 @@
 """Models over sale lines, built from MLlib estimators and DataFrame aggregates.
 
 * :func:`location_clusters` groups known sale points into ``k`` regions with
-  MLlib k-means (k-means|| start, one distributed pass per iteration).
+  MLlib k-means, run on the distinct points weighted by their line counts.
 * :func:`train_label_model` learns the category label from the words and
   letter groups of category names, trained on the outside labeller's labels
   with multinomial naive Bayes: one aggregation pass over the training rows,
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from decanter.functions.rules import LABELS
 from decanter.functions.text import WORD_PATTERN
+from decanter.session import checkpoint_root
 
 # --- regional clusters -----------------------------------------------------
 
@@ -34,15 +35,28 @@ from decanter.functions.text import WORD_PATTERN
 def location_clusters(points: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 40) -> tuple[DataFrame, DataFrame]:
     """Cluster (longitude, latitude) points.
 
-    Returns ``(assigned, centres)``: every point with its ``cluster``, and one
-    row per cluster with its centre and size.
+    Lines that share a point (sales of one store) are first reduced to one
+    row per distinct point with its line count as weight; weighted k-means
+    on that set has the same objective as on every line. The weighted set
+    is checkpointed once, so the iterations never re-read the raw lines.
+    Returns ``(assigned, centres)``: every point with its ``cluster``, and
+    one row per cluster with its centre and number of lines.
     """
-    features = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)
-    assigned = model.transform(features).drop("features")
+    checkpoint_root(points.sparkSession)
+    weighted = (
+        points.groupBy("longitude", "latitude")
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .orderBy("longitude", "latitude")
+        .checkpoint()
+    )
+    assembler = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features")
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster", weightCol="weight").fit(
+        assembler.transform(weighted)
+    )
+    assigned = model.transform(assembler.transform(points)).drop("features")
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
     centre_df = points.sparkSession.createDataFrame(centres, "cluster int, centre_longitude double, centre_latitude double")
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_points"))
+    sizes = model.transform(assembler.transform(weighted)).groupBy("cluster").agg(F.sum("weight").cast("bigint").alias("n_points"))
     return assigned, centre_df.join(sizes, "cluster", "left").fillna(0, ["n_points"])
 
 
