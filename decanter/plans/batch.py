@@ -107,7 +107,7 @@ def sale_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.sale_amounts(parsed_sales(spark, tables_dir))
 
 
-# --- the original six jobs -------------------------------------------------
+# --- family counts, words, labels, joins and the summary --------------------
 
 
 def family_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

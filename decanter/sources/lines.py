@@ -168,8 +168,8 @@ def read_sales(lines: DataFrame) -> DataFrame:
 def read_sales_unquoted(lines: DataFrame, name: str = HEADER_NAME) -> DataFrame:
     """Sale table split at every comma, header dropped by its first field.
 
-    A quoted comma shifts the later fields; this reproduces how the original
-    family count read its input.
+    A quoted comma shifts the later fields. Counts made this way match those
+    of readers that ignore quoting, which makes their differences traceable.
     """
     kept = lines.where(~is_header_by_name(F.col("value"), name))
     return with_blind_fields(kept).select(

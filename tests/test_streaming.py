@@ -67,7 +67,7 @@ def _all_lines_dir(spark, scratch_dir):
 
 
 @pytest.mark.parametrize(
-    "start, current, reference",
+    "start, current, batch_job",
     [
         (jobs.start_family_counts, jobs.current_family_counts, batch.family_counts),
         (jobs.start_word_counts, jobs.current_word_counts, batch.word_counts),
@@ -76,13 +76,13 @@ def _all_lines_dir(spark, scratch_dir):
         (jobs.start_sales_ingest, jobs.current_sales, batch.read_sales),
     ],
 )
-def test_restart_between_deliveries_equals_batch(spark, paths, scratch_dir, start, current, reference):
+def test_restart_between_deliveries_equals_batch(spark, paths, scratch_dir, start, current, batch_job):
     next_id = _land(paths.landing, DELIVERIES[:2])
     jobs.run_to_end(start(spark, paths, max_files=1))
     _land(paths.landing, DELIVERIES[2:], first_id=next_id, first_file=2)
     jobs.run_to_end(start(spark, paths, max_files=1))
     jobs.run_to_end(start(spark, paths, max_files=1))
-    expected = reference(spark, _all_lines_dir(spark, scratch_dir))
+    expected = batch_job(spark, _all_lines_dir(spark, scratch_dir))
     assert spark_rows(current(spark, paths).select(*expected.columns)) == spark_rows(expected)
 
 
