@@ -105,3 +105,16 @@ def test_late_line_is_dropped_after_its_day_closed(spark, paths):
     jobs.run_to_end(jobs.start_late_daily_totals(spark, paths, lateness="30 days", max_files=1))
     got = {str(r.sale_day): (r.total_sales, r.n_lines) for r in jobs.current_daily_totals(spark, paths).collect()}
     assert got == {"2020-03-01": (1.0, 1), "2020-04-19": (10.0, 2), "2020-04-20": (4.0, 1)}
+
+
+def test_compaction_keeps_current_values(spark, scratch_dir):
+    from decanter.streaming import tables as T
+
+    path = os.path.join(scratch_dir, "counts")
+    T.write_batch_partition(spark.createDataFrame([("a", 1), ("b", 2)], "word string, n bigint"), path, 0)
+    T.write_batch_partition(spark.createDataFrame([("a", 5)], "word string, n bigint"), path, 1)
+    T.compact_changelog(spark, path, ["word"])
+    T.write_batch_partition(spark.createDataFrame([("b", 7), ("c", 1)], "word string, n bigint"), path, 2)
+    got = sorted(tuple(r) for r in T.read_current(spark, path, ["word"]).collect())
+    assert got == [("a", 5), ("b", 7), ("c", 1)]
+    assert sorted(tuple(r) for r in T.read_batches(spark, path).select("word", "n").collect()) == [("a", 1), ("a", 5), ("b", 2), ("b", 7), ("c", 1)]
