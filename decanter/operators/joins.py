@@ -44,10 +44,6 @@ def enrich(facts: DataFrame, labels: DataFrame) -> DataFrame:
     return matched.unionByName(orphans)
 
 
-def label_in_place(facts_with_label: DataFrame) -> DataFrame:
-    return facts_with_label.select("invoice", "month", "city", "sale_amount", "location", "label")
-
-
 def join_labels(sales: DataFrame, labels: DataFrame) -> DataFrame:
     """Every (sale line, label line) pair with the same invoice, plus unmatched lines.
 

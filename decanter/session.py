@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and
@@ -47,8 +44,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder below the checkpoint root for one run's files."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")

@@ -38,7 +38,7 @@ def scan_fields(line: str) -> list[str]:
     return fields
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.text(alphabet='ab ,"\t', max_size=30), min_size=1, max_size=40))
 def test_split_matches_scanner(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")

@@ -20,7 +20,7 @@ def test_text_files_parse_like_line_tables(spark, scratch_dir):
     lines = L.read_text_lines(spark, drop)
     assert lines.select("line_id").distinct().count() == len(GOLDEN)
     assert lines.select("file_name").distinct().count() == 2
-    sales = L.read_sales(lines)
+    sales = L.read_sales_files(spark, drop)
     got = {r.invoice: (r.city, r.category_name, r.sale_amount) for r in sales.collect()}
     assert got["INV-03"] == ("Alden", "IMPORTED VODKA", "30.00")
     assert got["INV-07"] == ("", "", "1.25")
