@@ -50,26 +50,32 @@ def feed_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed sale table: the six used fields and the field count of every non-header line."""
     return L.read_sales(sale_line_table(spark, tables_dir))
 
 
 def read_sales_unquoted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale table split at every comma, header dropped by its exact first field."""
     return L.read_sales_unquoted(sale_line_table(spark, tables_dir))
 
 
 def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every label feed line as (invoice, label); a line without a tab has no label."""
     return L.read_labels(label_line_table(spark, tables_dir))
 
 
 def read_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The joined-line archive in named columns, with the field count of each line."""
     return L.read_enriched(archive_line_table(spark, tables_dir))
 
 
 def drop_headers_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw sale lines without those starting with ``Invoice``."""
     return headers.drop_headers_by_prefix(sale_line_table(spark, tables_dir)).select("line_id", "value")
 
 
 def drop_headers_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw sale lines without those whose first field is the header name."""
     return headers.drop_headers_by_name(sale_line_table(spark, tables_dir)).select("line_id", "value")
 
 
@@ -77,10 +83,12 @@ def drop_headers_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine: every non-header line that fails a check, with the first reason."""
     return validate.validate_sales(parsed_sales(spark, tables_dir))
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw line counts per outcome (header, a failure reason or ok)."""
     return validate.validation_summary(sale_line_table(spark, tables_dir))
 
 
@@ -88,22 +96,27 @@ def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sale_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice, month text, city, amount text and point text of every usable sale line."""
     return facts.sale_facts(parsed_sales(spark, tables_dir))
 
 
 def classify_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drink family of every line with a category field."""
     return classify.classify_family(parsed_sales(spark, tables_dir))
 
 
 def category_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per word of every category name, with its position."""
     return facts.category_tokens(parsed_sales(spark, tables_dir))
 
 
 def sale_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longitude and latitude of every line with a point field; both or neither."""
     return facts.sale_coordinates(parsed_sales(spark, tables_dir))
 
 
 def sale_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount text as money with a validity flag, for every full line."""
     return facts.sale_amounts(parsed_sales(spark, tables_dir))
 
 
@@ -117,33 +130,40 @@ def family_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def family_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per drink family, header dropped by name, quote-aware split."""
     return classify.count_by_family(family_lines(spark, tables_dir))
 
 
 def family_counts_quote_blind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per drink family when every comma splits, quotes ignored."""
     blind = L.read_sales_unquoted(sale_line_table(spark, tables_dir))
     return classify.count_by_family(classify.with_family(classify.with_category(blind)))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every category-name word over all lines."""
     return words.word_counts(parsed_sales(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k most frequent category-name words from exact global counts."""
     return words.top_k(word_counts(spark, tables_dir), k)
 
 
 def invoice_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(invoice, label) of every line with a category field, by the keyword rules."""
     return classify.invoice_labels(parsed_sales(spark, tables_dir))
 
 
 def enriched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable sale lines with the labeller's lowest label per invoice, plus labels with no sale."""
     sale_rows = facts.sale_facts(parsed_sales(spark, tables_dir))
     labels = joins.lowest_label_per_invoice(feed_labels(spark, tables_dir))
     return joins.enrich(sale_rows, labels)
 
 
 def enriched_sales_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable sale lines labelled from their own category name, without a join."""
     labelled = classify.with_label(facts.usable_sales(parsed_sales(spark, tables_dir)))
     return labelled.select(
         "invoice",
@@ -161,16 +181,19 @@ def valid_labelled_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and city: known point of the lowest invoice, top rule label and exact total."""
     return agg.summarise(valid_labelled_sales(spark, tables_dir))
 
 
 def city_month_summary_external_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city and month summary with labels from the labeller's feed; unlabelled lines do not vote."""
     valid = facts.valid_sales(parsed_sales(spark, tables_dir))
     labels = joins.lowest_label_per_invoice(feed_labels(spark, tables_dir))
     return agg.summarise(valid.join(labels, "invoice", "left"))
 
 
 def legacy_enriched_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city and month summary of the joined-line archive, as the archive was written."""
     archive = L.read_enriched(archive_line_table(spark, tables_dir))
     sales = archive.where((F.col("n_fields") >= 5) & V.is_plain_decimal(F.col("sale_amount")))
     prepared = sales.withColumn("amount", V.exact_amount(F.col("sale_amount"))).where(
@@ -180,6 +203,7 @@ def legacy_enriched_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cogroup_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice's sale lines and feed labels side by side, repeats kept and sorted."""
     sale_rows = facts.usable_sales(parsed_sales(spark, tables_dir)).withColumn(
         "month", V.month_text(F.col("sale_date"))
     )
@@ -187,19 +211,23 @@ def cogroup_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (sale line, label line) pair of an invoice, plus the unmatched lines of each side."""
     sales = facts.usable_sales(parsed_sales(spark, tables_dir))
     return joins.join_labels(sales, feed_labels(spark, tables_dir))
 
 
 def total_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact total and line count per month and city over valid lines."""
     return agg.total_sales(facts.valid_sales(parsed_sales(spark, tables_dir)))
 
 
 def first_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and city, the lowest invoice with a known point and that point."""
     return agg.first_location(facts.valid_sales(parsed_sales(spark, tables_dir)))
 
 
 def most_frequent_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and city, the rule label on most lines and how many lines carry it."""
     return agg.most_frequent_label(valid_labelled_sales(spark, tables_dir))
 
 
@@ -208,54 +236,66 @@ def most_frequent_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices delivered on several lines, with how many distinct texts and when."""
     return quality.duplicate_invoices(sale_line_table(spark, tables_dir))
 
 
 def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices the labeller gave two or more different labels."""
     return quality.conflicting_labels(feed_labels(spark, tables_dir))
 
 
 def unlabelled_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale invoices without any label line."""
     sales = facts.usable_sales(parsed_sales(spark, tables_dir))
     return quality.unlabelled_invoices(sales, feed_labels(spark, tables_dir))
 
 
 def orphan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label lines whose invoice is on no sale line."""
     sale_invoices = quality.data_lines(sale_line_table(spark, tables_dir))
     return quality.orphan_labels(sale_invoices, feed_labels(spark, tables_dir))
 
 
 def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices per (rule label of the current line, lowest feed label)."""
     sales = facts.usable_sales(parsed_sales(spark, tables_dir))
     return quality.label_agreement(sales, feed_labels(spark, tables_dir))
 
 
 def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities spelled several ways once case and outer spaces are ignored."""
     return quality.city_name_variants(parsed_sales(spark, tables_dir))
 
 
 def location_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per point state: empty, known or malformed."""
     return quality.location_quality(parsed_sales(spark, tables_dir))
 
 
 def field_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-header lines per quote-aware field count."""
     return quality.field_count_histogram(parsed_sales(spark, tables_dir))
 
 
 def quote_blind_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose category field changes when quotes are ignored, with both families."""
     return quality.quote_blind_mismatches(sale_line_table(spark, tables_dir))
 
 
 def label_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the share of sale lines whose invoice has a label line."""
     sale_rows = facts.sale_facts(parsed_sales(spark, tables_dir))
     return quality.label_coverage_by_month(sale_rows, feed_labels(spark, tables_dir))
 
 
 def file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: arrival, line counts by outcome and whether line 1 is a header."""
     return quality.file_audit(validate.line_outcomes(sale_line_table(spark, tables_dir)))
 
 
 def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per number of days between sale date and arrival."""
     return quality.arrival_lateness(parsed_sales(spark, tables_dir))
 
 
@@ -302,63 +342,77 @@ def dated_valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def family_counts_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per city and drink family."""
     return family_sales(spark, tables_dir).groupBy("city", "family").agg(F.count(F.lit(1)).alias("n"))
 
 
 def family_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact total and line count per month and drink family."""
     return valid_family_sales(spark, tables_dir).groupBy("month", "family").agg(
         agg.total_sales_expr().alias("total_sales"), F.count(F.lit(1)).alias("n_lines")
     )
 
 
 def word_counts_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word occurrences within each drink family."""
     return words.word_counts(family_sales(spark, tables_dir), keys=("family",))
 
 
 def top_words_by_family(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k most frequent words of each drink family."""
     return words.top_k_per_group(word_counts_by_family(spark, tables_dir), "family", k)
 
 
 def city_year_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city summary per calendar month with its year."""
     labelled = classify.with_label(dated_valid_sales(spark, tables_dir))
     return agg.summarise(labelled, keys=("year_month", "city"))
 
 
 def top_cities_by_sales(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k cities with the highest exact total sales."""
     return analytics.top_by_total(facts.valid_sales(parsed_sales(spark, tables_dir)), "city", k)
 
 
 def city_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per month and city, per month, and overall."""
     return analytics.city_month_rollup(facts.valid_sales(parsed_sales(spark, tables_dir)))
 
 
 def family_city_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and totals for every family and city combination with all subtotals."""
     return analytics.family_city_cube(valid_family_sales(spark, tables_dir))
 
 
 def family_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each family's share of a city's lines."""
     return analytics.share_within(family_counts_by_city(spark, tables_dir), "city", "family")
 
 
 def running_sales_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals per city with the running total."""
     return analytics.running_sales_by_city(dated_valid_sales(spark, tables_dir))
 
 
 def month_over_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals per city next to the previous calendar month's."""
     return analytics.month_over_month_sales(dated_valid_sales(spark, tables_dir))
 
 
 def city_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean known point of each city."""
     return analytics.city_centroids(parsed_sales(spark, tables_dir))
 
 
 def label_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line counts and exact totals per month and rule label."""
     return valid_labelled_sales(spark, tables_dir).groupBy("month", "label").agg(
         F.count(F.lit(1)).alias("n_lines"), agg.total_sales_expr().alias("total_sales")
     )
 
 
 def word_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each pair of adjacent category-name words."""
     return words.word_pair_counts(parsed_sales(spark, tables_dir))
 
 
@@ -366,21 +420,25 @@ def word_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_invoices_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct invoices per city from fixed-size sketches."""
     valid = facts.valid_sales(parsed_sales(spark, tables_dir))
     return approx.approx_distinct(valid, "city", "invoice").withColumnRenamed("n_distinct", "n_invoices")
 
 
 def approx_amount_quantiles_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per family."""
     q = approx.approx_quantiles(valid_family_sales(spark, tables_dir), "family", "amount")
     return q.select("family", F.col("q0").alias("p50"), F.col("q1").alias("p90"), F.col("q2").alias("p99"), F.col("n").alias("n_lines"))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Words with at least ``min_share`` of all occurrences, found with a bounded summary."""
     occurrences = words.explode_words(classify.with_category(parsed_sales(spark, tables_dir)))
     return approx.heavy_hitters(occurrences, "word", min_share)
 
 
 def sample_sales_by_city(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A seeded, partitioning-independent sample of valid lines."""
     valid = facts.valid_sales(parsed_sales(spark, tables_dir))
     return approx.bernoulli_sample(valid, "line_id", fraction, seed).select("line_id", "city")
 
@@ -389,6 +447,7 @@ def sample_sales_by_city(spark: SparkSession, tables_dir: str, fraction: float =
 
 
 def word_cooccurrence_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category word with the lowest word it is connected to by shared names."""
     sales = classify.with_category(parsed_sales(spark, tables_dir))
     nodes = words.explode_words(sales).select(F.col("word").alias("node")).distinct()
     edges = graph.undirected_edges(words.word_pairs(sales))
