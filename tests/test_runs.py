@@ -17,6 +17,10 @@ def golden_dir(spark, tmp_path_factory):
     return write_golden(spark, str(tmp_path_factory.mktemp("golden")))
 
 
+def _num(text: str):
+    return None if text == "null" else float(text)
+
+
 def _lines(folder: str) -> list[str]:
     out = []
     for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
@@ -55,3 +59,37 @@ def test_validation_can_stop_the_run(spark, scratch_dir):
 
     with pytest.raises(InvalidSalesError):
         runs.run_validate_sales(spark, tables("odd"), scratch_dir, on_error="fail")
+
+
+@pytest.mark.parametrize("job", sorted(runs.RUNS))
+def test_every_runnable_job_writes_its_outputs(spark, scratch_dir, job, capsys):
+    from decanter.__main__ import main
+    from tests.conftest import tables
+
+    out = os.path.join(scratch_dir, "out")
+    main([job, "--tables", tables("sf0.001"), "--out", out])
+    report = capsys.readouterr().out.strip().splitlines()[-1]
+    assert f'"job": "{job}"' in report
+    written = [d for d in os.listdir(out) if not d.startswith((".", "_"))]
+    assert written
+
+
+def test_summary_run_matches_batch_job(spark, scratch_dir):
+    from decanter.plans import batch
+    from tests.conftest import tables
+
+    folder = tables("sf0.001")
+    runs.run_city_month_summary_external_labels(spark, folder, scratch_dir)
+    def parse(line):
+        month, city, lon, lat, label, total = line.split("\t")
+        return (month, city, _num(lon), _num(lat), None if label == "null" else label, float(total))
+
+    got = {parse(line) for line in _lines(os.path.join(scratch_dir, "city_month_summary"))}
+    expected = {tuple(r) for r in batch.city_month_summary_external_labels(spark, folder).collect()}
+    assert got == expected
+    report = runs.run_legacy_enriched_summary(spark, folder, os.path.join(scratch_dir, "legacy"))
+    archive = batch.read_enriched(spark, folder)
+    usable = batch.legacy_enriched_summary(spark, folder)
+    assert report["skipped_lines"] > 0
+    assert len(_lines(os.path.join(scratch_dir, "legacy", "legacy_summary"))) == usable.count()
+    assert archive.count() > report["skipped_lines"]
