@@ -118,3 +118,16 @@ def test_compaction_keeps_current_values(spark, scratch_dir):
     got = sorted(tuple(r) for r in T.read_current(spark, path, ["word"]).collect())
     assert got == [("a", 5), ("b", 7), ("c", 1)]
     assert sorted(tuple(r) for r in T.read_batches(spark, path).select("word", "n").collect()) == [("a", 1), ("a", 5), ("b", 2), ("b", 7), ("c", 1)]
+
+
+def test_dedupe_state_on_disk_store(spark, paths):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        _land(paths.landing, DELIVERIES)
+        jobs.run_to_end(jobs.start_invoice_dedupe(spark, paths, max_files=2))
+    finally:
+        spark.conf.set(key, before)
+    got = {r.invoice: r.line_id for r in jobs.current_first_lines(spark, paths).collect()}
+    assert got == {"INV-1": 0, "INV-2": 1, "INV-3": 2, "INV-4": 5, "INV-5": 7, "INV-6": 8}
