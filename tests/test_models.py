@@ -96,3 +96,18 @@ def test_forecast_continues_a_straight_line_and_a_season(spark):
     assert got["season"].forecast_month == "2022-01"
     assert got["season"].forecast == pytest.approx(80.0, abs=1.0)
     assert (got["single"].forecast_month, got["single"].forecast, got["single"].n_months) == ("2022-06", 7.0, 1)
+
+
+def test_label_model_on_held_out_invoices(spark):
+    folder = tables("sf0.01")
+    sales = batch.parsed_sales(spark, folder).where("n_fields >= 23").select("invoice", "category_name").distinct()
+    labels = ml.clean_labels(batch.feed_labels(spark, folder)).select("invoice", "label").distinct()
+    held_out = F.pmod(F.xxhash64("invoice"), F.lit(5)) == 0
+    pairs = sales.join(labels, "invoice")
+    train = pairs.where(~held_out).groupBy("category_name", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    model = ml.train_label_model(train)
+    test = sales.join(labels.select("invoice"), "invoice").where(held_out)
+    scored = ml.predict_labels(model, test).withColumn("rule", label_of(F.col("category_name")))
+    n = scored.count()
+    assert n > 100
+    assert scored.where(F.col("label") == F.col("rule")).count() >= 0.9 * n

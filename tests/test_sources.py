@@ -49,3 +49,14 @@ def test_label_and_archive_files(spark, scratch_dir):
         fh.write("OLD-1\t01\tAlden\t5.00\tPOINT (null,null)\tRum\t\nOLD-2\tVodka\t\n")
     got = {r.invoice: (r.n_fields, r.label) for r in L.read_enriched_files(spark, archive).collect()}
     assert got == {"OLD-1": (6, "Rum"), "OLD-2": (2, None)}
+
+
+def test_parsed_sales_survive_a_write_and_read(spark, scratch_dir):
+    from decanter.plans import batch
+    from tests.compare import spark_rows
+    from tests.conftest import tables
+
+    parsed = batch.read_sales(spark, tables("odd"))
+    path = os.path.join(scratch_dir, "sales")
+    parsed.write.parquet(path)
+    assert spark_rows(spark.read.parquet(path)) == spark_rows(parsed)
