@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.functions import values as V
+from decanter.sources.lines import materialize
 
 
 def _exact_total(amount: str = "amount"):
@@ -86,7 +87,7 @@ def month_over_month_sales(valid: DataFrame) -> DataFrame:
 
 def city_centroids(sales: DataFrame) -> DataFrame:
     """Mean known point per city over lines with a point field."""
-    pts = sales.where(F.col("n_fields") >= 8).withColumn("_p", V.point_struct(F.col("location")))
+    pts = materialize(sales.where(F.col("n_fields") >= 8), "_p", V.point_struct(F.col("location")))
     return (
         pts.where(F.col("_p").isNotNull())
         .groupBy("city")
