@@ -1,17 +1,18 @@
-"""Connected components of the word co-occurrence graph.
+"""Connected components of a graph held as an edge table.
 
-Two words are linked when they occur in the same category name. Linking each
-word only to the next word of the same name connects exactly the same words
-as linking every pair, without emitting all pairs of a long name.
+Used for the word co-occurrence graph: two words are linked when they occur
+in the same category name. Linking each word only to the next word of the
+same name connects exactly the same words as linking every pair, without
+emitting all pairs of a long name.
 
 Components are found by minimum-label propagation with pointer jumping:
-every round each word takes the lowest label among itself and its
-neighbours, then the label of its label. Each round is one join and one
-aggregation over the distinct edges; the loop stops when no label changes.
-Every round's labels (one row per distinct word) are saved with
-``checkpoint()`` under the session's checkpoint folder, so the plan of a
-round never grows with the number of rounds and a lost executor recomputes
-at most one round.
+every round each node takes the lowest label among itself and its
+neighbours, then the label of its label. The loop ends when a round changes
+no label. A settled component gives all of its nodes the same label, so the
+join on labels spreads each label over :data:`LABEL_SALTS` keys. Every
+round's labels (one row per node) are saved with ``checkpoint()`` under the
+session's checkpoint folder, so the plan of a round never grows with the
+number of rounds and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 
 from decanter.session import checkpoint_root
 
+# Join keys per label, so that the label of a very large component is dealt
+# to this many tasks.
+LABEL_SALTS = 16
+
 
 def undirected_edges(pairs: DataFrame, a: str = "first", b: str = "second") -> DataFrame:
     """Distinct (src, dst) in both directions, self-links removed."""
@@ -29,7 +34,7 @@ def undirected_edges(pairs: DataFrame, a: str = "first", b: str = "second") -> D
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the lowest node reachable from each node.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` in
@@ -38,15 +43,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     checkpoint_root(nodes.sparkSession)
     edges = edges.select("src", "dst").checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        hop = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        )
-        hop = hop.checkpoint()
-        changed = hop.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = hop
-        if changed == 0:
+    while True:
+        labels = _round(labels, edges).checkpoint()
+        if labels.where("changed").limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def _round(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """One propagation and one jump; ``changed`` tells whether the node's label fell."""
+    offers = edges.join(labels, edges.src == labels.node).select(
+        F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("before")
+    )
+    spread = (
+        labels.select("node", "label", F.col("label").alias("before"))
+        .unionByName(offers)
+        .groupBy("node")
+        .agg(F.min("label").alias("label"), F.max("before").alias("before"))
+    )
+    used = spread.groupBy("label").agg(F.count(F.lit(1)).alias("n")).select(F.col("label").alias("used"))
+    jumps = (
+        spread.where(F.col("label") < F.col("node"))
+        .join(used, F.col("node") == F.col("used"), "left_semi")
+        .select(
+            F.col("node").alias("via"),
+            F.col("label").alias("lower"),
+            F.explode(F.sequence(F.lit(0), F.lit(LABEL_SALTS - 1))).alias("slot"),
+        )
+    )
+    salted = spread.withColumn("salt", F.pmod(F.hash("node"), F.lit(LABEL_SALTS)))
+    label = F.coalesce("lower", "label")
+    return salted.join(jumps, (F.col("label") == F.col("via")) & (F.col("salt") == F.col("slot")), "left").select(
+        "node", label.alias("label"), (label != F.col("before")).alias("changed")
+    )
