@@ -7,8 +7,11 @@ table it names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from decanter.llm import simhash
+from decanter.llm import byte_pairs, simhash
+from decanter.llm.token_counts import count_tokens
+from decanter.llm.vocabulary import tokenizer_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,3 +21,24 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, and whether it exceeds 1,024 tokens."""
+    return count_tokens(_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes decoded from them."""
+    path = tokenizer_path("byte_bpe_50k.tiktoken")
+    return digests(byte_pairs.decode(byte_pairs.encode(_table(spark, tables_dir, "documents"), path), path))
+
+
+def digests(decoded: DataFrame) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of decoded token lists."""
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
