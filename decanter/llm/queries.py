@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.llm import byte_pairs, simhash
+from decanter.llm import byte_pairs, repetition, sharding, simhash
 from decanter.llm.token_counts import count_tokens
 from decanter.llm.vocabulary import tokenizer_path
 
@@ -42,3 +42,16 @@ def digests(decoded: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word and repetition counts of every document, and whether the quality rules keep it."""
+    return repetition.judge(_table(spark, tables_dir, "documents"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes."""
+    placed = sharding.balanced_shards(_table(spark, tables_dir, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
