@@ -6,12 +6,15 @@ table it names.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.llm import byte_pairs, repetition, sharding, simhash
+from decanter.llm import archives, byte_pairs, repetition, sharding, simhash
 from decanter.llm.token_counts import count_tokens
 from decanter.llm.vocabulary import tokenizer_path
+from decanter.session import checkpoint_root
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +58,10 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record, read back from archives written to a new shared folder."""
+    folder = f"{checkpoint_root(spark)}/archives-{uuid.uuid4()}"
+    archives.write_archives(_table(spark, tables_dir, "pages"), folder)
+    return archives.read_archives(spark, folder, payloads=False).drop("payload")

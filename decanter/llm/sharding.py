@@ -93,11 +93,12 @@ def balanced_shards(docs: DataFrame, shards: int = 8, id_column: str = "doc_id",
 
     def numbered(cuts: list[tuple]) -> DataFrame:
         @F.pandas_udf("int")
-        def range_of(text_hashes: pd.Series, ids: pd.Series) -> pd.Series:
-            found = (bisect_right(cuts, _key(h, None if pd.isna(i) else i)) for h, i in zip(text_hashes, ids))
+        def range_of(text_hashes: pd.Series, ids: pd.Series, known: pd.Series) -> pd.Series:
+            found = (bisect_right(cuts, _key(h, i if k else None)) for h, i, k in zip(text_hashes, ids, known))
             return pd.Series(found, dtype="int32")
 
-        return weighted.withColumn("range", range_of("text_hash", "doc_id"))
+        some_id = F.coalesce("doc_id", F.lit(0).cast(keys.schema["doc_id"].dataType))
+        return weighted.withColumn("range", range_of("text_hash", some_id, F.col("doc_id").isNotNull()))
 
     cuts = splitters(weighted, wanted)
     while True:
