@@ -11,11 +11,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.llm import archives, byte_pairs, repetition, sharding, simhash
+from decanter.llm import archives, byte_pairs, licences, pseudonyms, repetition, sharding, simhash
 from decanter.llm.token_counts import count_tokens
 from decanter.llm.vocabulary import tokenizer_path
 from decanter.session import checkpoint_root
 
+# Stands in for the secret key that production runs pass to the operator.
+EXAMPLE_KEY = "example key"
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -65,3 +68,13 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{checkpoint_root(spark)}/archives-{uuid.uuid4()}"
     archives.write_archives(_table(spark, tables_dir, "pages"), folder)
     return archives.read_archives(spark, folder, payloads=False).drop("payload")
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text with personal numbers, dates and addresses replaced."""
+    return pseudonyms.pseudonymise(_table(spark, tables_dir, "documents").select("doc_id", "text"), EXAMPLE_KEY)
+
+
+def licence_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence."""
+    return licences.licence_paragraphs(_table(spark, tables_dir, "documents"))
