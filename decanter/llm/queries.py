@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.llm import archives, byte_pairs, licences, pseudonyms, repetition, sharding, simhash
+from decanter.llm import archives, byte_pairs, decontamination, licences, pseudonyms, repetition, sharding, simhash
 from decanter.llm.token_counts import count_tokens
 from decanter.llm.vocabulary import tokenizer_path
 from decanter.session import checkpoint_root
@@ -78,3 +78,8 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph of the documents that states a licence."""
     return licences.licence_paragraphs(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
