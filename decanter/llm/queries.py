@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.llm import archives, byte_pairs, decontamination, licences, pseudonyms, repetition, sharding, simhash
+from decanter.llm import shared_passages as passages
 from decanter.llm.token_counts import count_tokens
 from decanter.llm.vocabulary import tokenizer_path
 from decanter.session import checkpoint_root
@@ -83,3 +84,8 @@ def licence_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return decontamination.benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    return passages.shared_passages(_table(spark, tables_dir, "documents")).drop("spans")
