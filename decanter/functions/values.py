@@ -6,12 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional minus, digits, then optionally a point and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Sums are exact: amounts are read as decimals wide enough for any plain
-# decimal with up to 19 integer and 9 fraction digits, and only the final
-# total is turned into a double.
-EXACT_AMOUNT = "decimal(28,9)"
+# Sums are exact: amounts are read as decimals of the greatest width, and only
+# the final total is turned into a double. A plain decimal that doesn't fit stops
+# the job rather than being left out or rounded.
+FRACTION_DIGITS = 12
+EXACT_AMOUNT = f"decimal(38,{FRACTION_DIGITS})"
+TOO_FINE = rf"\.[0-9]{{{FRACTION_DIGITS}}}[0-9]*[1-9]"
 
 # Money as stored by the amount parser: cents, up to 16 integer digits.
 MONEY = "decimal(18,2)"
@@ -34,13 +36,19 @@ def is_plain_decimal(text: Column) -> Column:
 
 
 def exact_amount(text: Column) -> Column:
-    """Decimal value of a plain-decimal text, NULL for anything else."""
-    return F.when(is_plain_decimal(text), text.try_cast(EXACT_AMOUNT))
+    """Decimal value of a plain-decimal text, NULL for anything else.
+
+    Raises an error for a plain decimal with more than 26 integer digits or 12
+    fraction digits.
+    """
+    too_long = F.raise_error(F.concat(F.lit("amount doesn't fit: "), text)).cast(EXACT_AMOUNT)
+    value = F.when(text.rlike(TOO_FINE), too_long).otherwise(F.coalesce(text.try_cast(EXACT_AMOUNT), too_long))
+    return F.when(is_plain_decimal(text), value)
 
 
 def money(text: Column) -> Column:
     """decimal(18,2) of a plain decimal with at most two fraction digits that fits."""
-    ok = F.coalesce(text.rlike(r"^-?[0-9]{1,16}(\.[0-9]{1,2})?$"), F.lit(False))
+    ok = F.coalesce(text.rlike(r"^-?0*[0-9]{1,16}(\.[0-9]{1,2})?\z"), F.lit(False))
     return F.when(ok, text.try_cast(MONEY))
 
 
@@ -85,14 +93,19 @@ def calendar_date(text: Column) -> Column:
     The shape is checked with a pattern first so that only real calendar
     dates (no 02/30) come out of the lenient-free ``try_to_date``.
     """
-    slash = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    dashed = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    slash = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
+    dashed = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     return (
         F.when(slash, F.try_to_date(text, "M/d/yyyy"))
         .when(dashed, F.try_to_date(text, "yyyy-MM-dd"))
     )
 
 
+def utc_date(moment: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+
+
 def year_month(text: Column) -> Column:
     """``yyyy-MM`` of a calendar date text, NULL when it is no date."""
     return F.date_format(calendar_date(text), "yyyy-MM")

@@ -172,12 +172,11 @@ def file_audit(outcomes: DataFrame) -> DataFrame:
 def arrival_lateness(sales: DataFrame) -> DataFrame:
     """Lines per whole number of days between sale date and arrival date.
 
-    The arrival date is taken in the session time zone, which the jobs pin
-    to UTC.
+    The arrival date is the UTC day of ``arrived_at``.
     """
     dated = sales.where(F.col("n_fields") >= 2).withColumn("_d", V.calendar_date(F.col("sale_date")))
     return (
         dated.where(F.col("_d").isNotNull())
-        .groupBy(F.datediff(F.to_date("arrived_at"), F.col("_d")).cast("int").alias("lateness_days"))
+        .groupBy(F.datediff(V.utc_date(F.col("arrived_at")), F.col("_d")).cast("int").alias("lateness_days"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

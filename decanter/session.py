@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and
@@ -36,9 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``, or else from the folder set on the
     SparkContext with ``setCheckpointDir``. Jobs that cut lineage or keep
     streaming progress write below it, so it must be a shared folder: a
-    machine-local folder does not survive the loss of the machine.
+    machine-local folder does not survive the loss of the machine. Only a
+    session that runs within this one machine may leave it unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="decanter-checkpoints-")
     if not root:
         raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:

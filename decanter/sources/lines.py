@@ -35,6 +35,9 @@ FULL_SALE_FIELDS = 23
 # The category name is field 11.
 CATEGORY_FIELDS = 12
 
+# Row groups of stored line tables: one task parses one of them.
+ROW_GROUP_BYTES = 16 << 20
+
 HEADER_PREFIX = "Invoice"
 HEADER_NAME = "Invoice/Item Number"
 
@@ -42,33 +45,10 @@ HEADER_NAME = "Invoice/Item Number"
 def read_line_table(spark: SparkSession, path: str, schema: str = SALE_LINE_SCHEMA) -> DataFrame:
     """Load a stored line table (Parquet) with a declared schema.
 
-    Parsing text is the costliest step of every job, so the scan must feed
-    every core. A large feed already splits into many file and row-group
-    partitions and is returned untouched; only a scan narrower than the
-    cluster (a few big row groups) is spread by line identity, which costs
-    one shuffle of the raw lines and then runs the parse on all cores.
+    A row group is parsed by one task, so tables should be written with small
+    ones, as :func:`store_text_lines` does.
     """
-    df = spark.read.schema(schema).parquet(path)
-    return spread_narrow_input(df)
-
-
-def spread_narrow_input(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """Spread ``df`` over the default parallelism if it has fewer partitions.
-
-    Rows are placed by a hash of their ``key`` (the line identity), which is
-    deterministic on a retry without the local sort a round-robin spread
-    needs; a table without the key is spread round-robin.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions >= cores:
-        return df
-    if key in df.columns:
-        return df.repartition(cores, F.col(key))
-    return df.repartition(cores)
+    return spark.read.schema(schema).parquet(path)
 
 
 def materialize(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -87,13 +67,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Load delivered text files as a line table.
 
     ``file_name`` is the file's path and ``arrived_at`` its modification time.
-    Text files carry no line numbers, so ``line_no`` is NULL and ``line_id``
-    is a 64-bit hash of the path and the line's byte offset order within its
-    partition, stable for an unchanged input listing.
+    Text files carry no line numbers, so ``line_no`` is NULL; ``line_id`` never
+    repeats within one reading. Store the lines to keep their ids.
     """
     raw = spark.read.text(path)
     return raw.select(
-        F.xxhash64(F.col("_metadata.file_path"), F.monotonically_increasing_id()).alias("line_id"),
+        F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
@@ -101,6 +80,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def store_text_lines(spark: SparkSession, path: str, table_path: str) -> None:
+    """Store delivered text files as a line table whose row groups spread over many tasks."""
+    read_text_lines(spark, path).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(table_path)
+
+
 def read_sales_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed sale table straight from delivered comma-separated text files."""
     return read_sales(read_text_lines(spark, path))

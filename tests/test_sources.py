@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from decanter.functions import values
 from decanter.sources import lines as L
 from decanter.sources.sinks import write_tsv
 from tests.golden_lines import GOLDEN
@@ -60,3 +62,13 @@ def test_parsed_sales_survive_a_write_and_read(spark, scratch_dir):
     path = os.path.join(scratch_dir, "sales")
     parsed.write.parquet(path)
     assert spark_rows(spark.read.parquet(path)) == spark_rows(parsed)
+
+
+def test_amounts_keep_every_digit(spark):
+    texts = ["12345678901234567890.00", "0.0000000004", "00000000000000000012.00", "-3", "12.00\r", "$1"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(values.exact_amount(F.col("t")), values.money(F.col("t"))).collect()
+    exact = [None if r[0] is None else str(r[0].normalize() + 0) for r in rows]
+    assert exact == ["12345678901234567890", "4E-10", "12", "-3", None, None]
+    assert [None if r[1] is None else float(r[1]) for r in rows] == [None, None, 12.0, -3.0, None, None]
+    with pytest.raises(Exception, match="doesn't fit"):
+        spark.createDataFrame([("1" * 40,)], "t string").select(values.exact_amount(F.col("t"))).collect()
