@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SNAPSHOT = re.compile(r"^snapshot-(\d{8})$")
+_SNAPSHOT = re.compile(r"^snapshot-(\d{8})-[0-9a-f]{32}$")
 
 
 def latest_by_key(rows: DataFrame, key: str, payload: list[str], count_name: str) -> DataFrame:
@@ -67,7 +68,8 @@ def merge_into(
 
     Files already absorbed by the current snapshot are skipped. The new
     snapshot is marked complete only after both of its parts are written, so
-    a run that dies half-way leaves the previous snapshot current. Returns
+    a run that dies half-way leaves the previous snapshot current. Every attempt
+    writes to a folder of its own, so the merge can simply be run again. Returns
     the path of the snapshot that is current afterwards.
     """
     snaps = _snapshots(spark, table_path)
@@ -86,7 +88,7 @@ def merge_into(
         candidates = stored.unionByName(candidates)
     merged = latest_by_key(candidates, key, payload, count_name)
     index = int(_SNAPSHOT.match(snaps[-1]).group(1)) + 1 if snaps else 1
-    target = os.path.join(table_path, f"snapshot-{index:08d}")
+    target = os.path.join(table_path, f"snapshot-{index:08d}-{uuid.uuid4().hex}")
     files.write.mode("errorifexists").parquet(os.path.join(target, "files"))
     merged.write.mode("errorifexists").parquet(os.path.join(target, "rows"))
     _mark_done(spark, target)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from decanter.operators import upsert
@@ -45,3 +46,21 @@ def test_reapplying_a_batch_changes_nothing(spark, scratch_dir):
     final = upsert.read_keyed_table(spark, table)
     expected = batch.merge_labels(spark, folder)
     assert spark_rows(final.select(*expected.columns)) == spark_rows(expected)
+
+
+def test_a_merge_that_died_can_be_run_again(spark, scratch_dir, monkeypatch):
+    folder = tables("sf0.001")
+    labels = label_lines(batch.label_line_table(spark, folder))
+    table = os.path.join(scratch_dir, "labels_by_invoice")
+
+    def die(*_):
+        raise RuntimeError("died before the snapshot was complete")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "_mark_done", die)
+        with pytest.raises(RuntimeError):
+            upsert.merge_into(spark, table, labels, "invoice", batch.LABEL_PAYLOAD, "n_lines")
+    assert upsert.read_keyed_table(spark, table) is None
+    upsert.merge_into(spark, table, labels, "invoice", batch.LABEL_PAYLOAD, "n_lines")
+    expected = batch.merge_labels(spark, folder)
+    assert spark_rows(upsert.read_keyed_table(spark, table).select(*expected.columns)) == spark_rows(expected)
