@@ -19,7 +19,7 @@ from decanter.operators import aggregate as agg
 from decanter.operators import classify, facts, headers, joins, upsert, validate
 from decanter.plans import batch
 from decanter.sources import lines as L
-from decanter.sources.sinks import write_table, write_tsv
+from decanter.sources.sinks import write_joined_lines, write_table, write_tsv
 
 
 def _path(out_dir: str, name: str) -> str:
@@ -71,7 +71,7 @@ def run_invoice_labels(spark: SparkSession, tables_dir: str, out_dir: str) -> di
 def run_enriched_sales(spark: SparkSession, tables_dir: str, out_dir: str, in_place: bool = False) -> dict:
     """Joined (or in-place labelled) sale lines as TSV, each line ending in a tab."""
     rows = batch.enriched_sales_in_place(spark, tables_dir) if in_place else batch.enriched_sales(spark, tables_dir)
-    write_tsv(rows, _path(out_dir, "enriched_sales"), trailing_tab=True)
+    write_joined_lines(rows, _path(out_dir, "enriched_sales"))
     return {}
 
 
@@ -100,7 +100,7 @@ def run_city_month_summary(spark: SparkSession, tables_dir: str, out_dir: str, o
     parsed = _parsed_with_reason(spark, tables_dir, out_dir)
     bad = _quarantine(parsed, out_dir, on_error)
     summary = agg.summarise(classify.with_label(_valid_from_parsed(parsed)))
-    write_tsv(agg.sort_by_keys(summary), _path(out_dir, "city_month_summary"), single_file=True)
+    write_tsv(agg.sort_by_keys(summary), _path(out_dir, "city_month_summary"))
     return {"quarantined": bad}
 
 
@@ -116,9 +116,9 @@ def run_city_month_summary_external_labels(spark: SparkSession, tables_dir: str,
         F.get(parts, F.lit(0)).alias("invoice"), F.get(parts, F.lit(1)).alias("label")
     )
     enriched = joins.enrich(facts.sale_facts(parsed), stored_labels)
-    write_tsv(enriched, _path(out_dir, "enriched_sales"), trailing_tab=True)
+    write_joined_lines(enriched, _path(out_dir, "enriched_sales"))
     valid = _valid_from_parsed(parsed).join(stored_labels, "invoice", "left")
-    write_tsv(agg.sort_by_keys(agg.summarise(valid)), _path(out_dir, "city_month_summary"), single_file=True)
+    write_tsv(agg.sort_by_keys(agg.summarise(valid)), _path(out_dir, "city_month_summary"))
     return {"quarantined": bad}
 
 
@@ -132,7 +132,7 @@ def run_legacy_enriched_summary(spark: SparkSession, tables_dir: str, out_dir: s
     stored = spark.read.parquet(path)
     skipped = stored.where(~F.col("_ok")).count()
     prepared = stored.where(F.col("_ok")).withColumn("amount", V.exact_amount(F.col("sale_amount")))
-    write_tsv(agg.sort_by_keys(agg.summarise(prepared)), _path(out_dir, "legacy_summary"), single_file=True)
+    write_tsv(agg.sort_by_keys(agg.summarise(prepared)), _path(out_dir, "legacy_summary"))
     return {"skipped_lines": skipped}
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def tsv_line(df: DataFrame, *, trailing_tab: bool = False) -> Column:
-    """One tab-separated text line per row; NULL prints as ``null``."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]
+def tsv_line(df: DataFrame, *, trailing_tab: bool = False, leave_out_missing: bool = False) -> Column:
+    """One tab-separated text line per row; NULL prints as ``null`` or is left out."""
+    parts = [F.col(c).cast("string") if leave_out_missing else F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]
     if trailing_tab:
         parts.append(F.lit(""))
     return F.concat_ws("\t", *parts)
@@ -41,6 +41,15 @@ def write_tsv(
     out.write.mode(mode).text(path)
 
 
+def write_joined_lines(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
+    """Write joined sale lines in the layout of the archive.
+
+    Missing fields are left out and every line ends in a tab: a sale without a
+    label has five fields, and a label without a sale only its invoice and label.
+    """
+    df.select(tsv_line(df, trailing_tab=True, leave_out_missing=True).alias("value")).write.mode(mode).text(path)
+
+
 def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists", partition_by=None) -> None:
     """Write a typed table as Parquet."""
     writer = df.write.mode(mode)
