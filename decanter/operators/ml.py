@@ -111,47 +111,18 @@ def predict_labels(model: LabelModel, rows: DataFrame) -> DataFrame:
 # --- forecast --------------------------------------------------------------
 
 
-FORECAST_SCHEMA = "city string, forecast_month string, forecast double, n_months bigint, last_total double"
-
-
-def _fit_and_forecast(history: pd.DataFrame) -> pd.DataFrame:
-    """Least squares of total on month number and calendar month, for one city."""
-    hist = history.sort_values("t")
-    t = hist["t"].to_numpy(dtype=float)
-    y = hist["y"].to_numpy(dtype=float)
-    t_next = int(hist["t"].iloc[-1]) + 1
-    if len(hist) >= 24:
-        months = (hist["t"].to_numpy() % 12).astype(int)
-        design = np.column_stack([np.ones_like(t), t] + [(months == m).astype(float) for m in range(1, 12)])
-        coef = np.linalg.lstsq(design, y, rcond=None)[0]
-        m_next = t_next % 12
-        season = coef[1 + m_next] if m_next >= 1 else 0.0
-        forecast = coef[0] + coef[1] * t_next + season
-    elif len(hist) >= 2:
-        slope, intercept = np.polyfit(t, y, 1)
-        forecast = intercept + slope * t_next
-    else:
-        forecast = y[-1]
-    return pd.DataFrame(
-        {
-            "city": [hist["city"].iloc[0]],
-            "forecast_month": [f"{t_next // 12:04d}-{t_next % 12 + 1:02d}"],
-            "forecast": [float(forecast)],
-            "n_months": [len(hist)],
-            "last_total": [float(y[-1])],
-        }
-    )
-
-
 def monthly_forecast(totals: DataFrame) -> DataFrame:
-    """Next month's total per city from (city, year_month, total) history.
+    """Each city's total for the month after the feed's last one, from (city, year_month, total).
 
-    With two years of history or more the model is total = a + b * month
-    number + an offset per calendar month, fitted by least squares; with
-    less, a straight line; with one month, that month's total. Each city's
-    group holds one row per month of its history (at most twelve per year),
-    because the totals are aggregated by Spark before the fit.
+    The forecast is the mean of the city's months on a logarithmic scale that
+    also takes zero and negative totals (inverse hyperbolic sine). Monthly totals
+    are small in most months and very large in a few, and this mean isn't carried
+    away by those. It is the same for one month of history as for many.
     """
-    first = F.to_date(F.concat("year_month", F.lit("-01")))
-    hist = totals.select("city", (F.year(first) * 12 + F.month(first) - 1).alias("t"), F.col("total").cast("double").alias("y"))
-    return hist.groupBy("city").applyInPandas(_fit_and_forecast, FORECAST_SCHEMA)
+    last = totals.agg(F.max("year_month").alias("last"))
+    following = F.date_format(F.add_months(F.to_date(F.concat("last", F.lit("-01"))), 1), "yyyy-MM")
+    total = F.col("total").cast("double")
+    cities = totals.groupBy("city").agg(
+        F.sinh(F.avg(F.asinh(total))).alias("forecast"), F.count(F.lit(1)).alias("n_months"), F.max_by(total, "year_month").alias("last_total")
+    )
+    return cities.join(F.broadcast(last)).select("city", following.alias("forecast_month"), "forecast", "n_months", "last_total")

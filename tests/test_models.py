@@ -85,17 +85,19 @@ def test_label_cleaning_keeps_known_names_only(spark):
     assert got == {"a": "Rum", "b": "Rum", "e": "Other"}
 
 
-def test_forecast_continues_a_straight_line_and_a_season(spark):
-    rows = [("line", f"2020-{m:02d}", 100.0 + 10 * m) for m in range(1, 13)]
-    rows += [("season", f"{y}-{m:02d}", 50.0 + (30.0 if m == 1 else 0.0)) for y in (2019, 2020, 2021) for m in range(1, 13)]
-    rows += [("single", "2022-05", 7.0)]
-    totals = spark.createDataFrame(rows, "city string, year_month string, total double")
-    got = {r.city: r for r in ml.monthly_forecast(totals).collect()}
-    assert got["line"].forecast_month == "2021-01"
-    assert got["line"].forecast == pytest.approx(230.0)
-    assert got["season"].forecast_month == "2022-01"
-    assert got["season"].forecast == pytest.approx(80.0, abs=1.0)
-    assert (got["single"].forecast_month, got["single"].forecast, got["single"].n_months) == ("2022-06", 7.0, 1)
+def test_forecast_beats_the_median_month_and_last_year(spark):
+    totals = batch.monthly_totals_by_city(spark, tables("sf0.1")).withColumn("total", F.col("total").cast("double")).toPandas()
+    last = totals["year_month"].max()
+    before, actual = totals[totals["year_month"] < last], totals[totals["year_month"] == last].set_index("city")["total"]
+    forecast = ml.monthly_forecast(spark.createDataFrame(before)).toPandas().set_index("city")
+    assert set(forecast["forecast_month"]) == {last} and len(forecast) == before["city"].nunique()
+    year_ago = before[before["year_month"] == f"{int(last[:4]) - 1}{last[4:]}"].set_index("city")["total"]
+    rivals = [before.groupby("city")["total"].median(), year_ago]
+
+    def error(guess):
+        return (guess - actual).abs().median()
+
+    assert error(forecast["forecast"]) < min(map(error, rivals))
 
 
 def test_label_model_on_held_out_invoices(spark):
