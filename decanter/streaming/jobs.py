@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +30,10 @@ from decanter.streaming import tables as T
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Files are read however much older they are than the newest file seen. Spark's
+# own limit is a week, after which a file delivered late would be passed over.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -50,6 +54,7 @@ def line_stream(spark: SparkSession, landing: str, schema: str = L.SALE_LINE_SCH
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing)
     )
 
@@ -135,10 +140,10 @@ def current_top_words(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def start_hourly_family_counts(spark: SparkSession, paths: StreamPaths, trigger=None, max_files: int = 50) -> StreamingQuery:
     """Lines per family in one-hour windows of arrival time.
 
-    Files arrive in arrival order, so a one-hour watermark lets Spark drop
-    the state of closed windows without losing lines.
+    There is no watermark, so files read out of arrival order count too. The
+    state is at most one row per family and hour.
     """
-    lines = line_stream(spark, paths.landing, max_files=max_files).withWatermark("arrived_at", "1 hour")
+    lines = line_stream(spark, paths.landing, max_files=max_files)
     fam = _family_lines(lines)
     counts = fam.groupBy(F.window("arrived_at", "1 hour").alias("_w"), "family").agg(F.count(F.lit(1)).alias("n"))
     return _changelog(counts.select(F.col("_w.start").alias("window_start"), "family", "n"), paths, trigger, "hourly_family_counts")
@@ -209,8 +214,8 @@ def start_validation(spark: SparkSession, paths: StreamPaths, trigger=None, max_
 
 
 def current_validation(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    bad = T.read_batches(spark, os.path.join(paths.output, "quarantine")).select("line_id", "reason")
-    good = T.read_batches(spark, os.path.join(paths.output, "good")).select(
+    bad = T.read_batches(spark, os.path.join(paths.output, "quarantine"), "line_id bigint, reason string").select("line_id", "reason")
+    good = T.read_batches(spark, os.path.join(paths.output, "good"), "line_id bigint").select(
         "line_id", F.lit(None).cast("string").alias("reason")
     )
     return bad.unionByName(good)
@@ -271,31 +276,36 @@ def current_label_pairs(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.output)
 
 
-def start_late_daily_totals(
-    spark: SparkSession, paths: StreamPaths, lateness: str = "30 days", trigger=None, max_files: int = 50
-) -> StreamingQuery:
-    """Sales per sale day; a day closes once lines ``lateness`` newer have been seen.
-
-    Event time is the sale date. Lines for a day that has already closed are
-    dropped by the watermark and the day's state is released, so memory stays
-    bounded by the lateness limit however long the job runs. The grouping key
-    is the window itself: it carries the event-time marker that lets Spark
-    evict closed days. Spark drops a late line against the watermark of the
-    previous micro-batch, so a day closes one micro-batch after the
-    watermark has passed its end.
+def start_late_daily_totals(spark: SparkSession, paths: StreamPaths, late_days: int = 30, trigger=None, max_files: int = 50) -> StreamingQuery:
+    """Sales per sale day, without the lines that arrive after the day has closed.
+
+    A day closes ``late_days`` days after it ends (UTC). Whether a line is late
+    depends on its own arrival only, so neither the size of the micro-batches nor
+    a wrong date on another line changes a total. The state is one row per sale
+    day; a row without a day keeps the latest arrival of all other lines.
     """
-    sales = facts.valid_sales(L.sale_lines(line_stream(spark, paths.landing, max_files=max_files)))
-    dated = sales.withColumn("sale_day", V.calendar_date(F.col("sale_date"))).where(F.col("sale_day").isNotNull())
-    timed = dated.withColumn("_t", F.col("sale_day").cast("timestamp")).withWatermark("_t", lateness)
-    totals = timed.groupBy(F.window("_t", "1 day").alias("_w")).agg(
-        agg.total_sales_expr().alias("total_sales"), F.count(F.lit(1)).alias("n_lines")
+    lines = L.with_sale_fields(line_stream(spark, paths.landing, max_files=max_files))
+    amount, day = V.exact_amount(F.col("sale_amount")), V.calendar_date(F.col("sale_date"))
+    usable = ~L.is_header_by_prefix(F.col("value")) & (F.col("n_fields") >= L.FULL_SALE_FIELDS) & amount.isNotNull()
+    on_time = F.unix_micros("arrived_at") <= _closing(day, late_days)
+    counted = lines.withColumn("sale_date", F.when(usable & on_time, day)).withColumn("amount", amount)
+    totals = counted.groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("n_lines"), agg.total_sales_expr().alias("total_sales"), F.max(F.unix_micros("arrived_at")).alias("latest")
     )
-    days = totals.select(F.to_date(F.col("_w.start")).alias("sale_day"), "total_sales", "n_lines")
-    return _changelog(days, paths, trigger, "late_daily_totals")
+    return _changelog(totals, paths, trigger, "late_daily_totals")
+
+
+def _closing(day: Column, late_days: int) -> Column:
+    """Microseconds since 1970 (UTC) at which a sale day closes."""
+    return (F.unix_date(day).cast("long") + 1 + late_days) * 86_400_000_000
 
 
-def current_daily_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return T.read_current(spark, paths.output, ["sale_day"]).select("sale_day", "total_sales", "n_lines")
+def current_daily_totals(spark: SparkSession, paths: StreamPaths, late_days: int = 30) -> DataFrame:
+    """Totals per sale day; ``closed`` tells whether any line has arrived after the day closed."""
+    totals = T.read_current(spark, paths.output, ["sale_date"])
+    newest = totals.agg(F.max("latest").alias("newest"))
+    closed = F.col("newest") > _closing(F.col("sale_date"), late_days)
+    return totals.where(F.col("sale_date").isNotNull()).join(F.broadcast(newest)).select("sale_date", "n_lines", "total_sales", closed.alias("closed"))
 
 
 def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:

@@ -93,18 +93,35 @@ def test_dedupe_passes_first_delivery_only(spark, paths):
     assert got == {"INV-1": 0, "INV-2": 1, "INV-3": 2, "INV-4": 5, "INV-5": 7, "INV-6": 8}
 
 
-def test_late_line_is_dropped_after_its_day_closed(spark, paths):
+@pytest.mark.parametrize("zone, max_files", [("UTC", 1), ("America/Chicago", 1), ("UTC", 50)])
+def test_late_line_is_dropped_after_its_day_closed(spark, paths, zone, max_files):
     arrivals = [
-        (dt.datetime(2020, 3, 2, tzinfo=UTC), [_line("A", "03/01/2020", "X", "RUM", "1.00")]),
-        (dt.datetime(2020, 4, 20, tzinfo=UTC), [_line("B", "04/19/2020", "X", "RUM", "2.00")]),
-        (dt.datetime(2020, 4, 21, tzinfo=UTC), [_line("C", "04/20/2020", "X", "RUM", "4.00")]),
-        (dt.datetime(2020, 4, 22, tzinfo=UTC), [_line("D", "03/01/2020", "X", "RUM", "16.00"),
-                                                _line("E", "04/19/2020", "X", "RUM", "8.00")]),
+        (dt.datetime(2020, 3, 2, tzinfo=UTC), [_line("A", "03/01/2020", "X", "RUM", "1.00"), _line("F", "01/01/2099", "X", "RUM", "3.00")]),
+        (dt.datetime(2020, 4, 1, tzinfo=UTC), [_line("B", "03/01/2020", "X", "RUM", "2.00")]),
+        (dt.datetime(2020, 4, 2, tzinfo=UTC), [_line("C", "04/01/2020", "X", "RUM", "4.00"), _line("D", "03/01/2020", "X", "RUM", "16.00")]),
     ]
     _land(paths.landing, arrivals)
-    jobs.run_to_end(jobs.start_late_daily_totals(spark, paths, lateness="30 days", max_files=1))
-    got = {str(r.sale_day): (r.total_sales, r.n_lines) for r in jobs.current_daily_totals(spark, paths).collect()}
-    assert got == {"2020-03-01": (1.0, 1), "2020-04-19": (10.0, 2), "2020-04-20": (4.0, 1)}
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        jobs.run_to_end(jobs.start_late_daily_totals(spark, paths, max_files=max_files))
+        got = {str(r.sale_date): (r.total_sales, r.n_lines, r.closed) for r in jobs.current_daily_totals(spark, paths).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == {"2020-03-01": (3.0, 2, True), "2020-04-01": (4.0, 1, False), "2099-01-01": (3.0, 1, False)}
+
+
+def test_files_out_of_arrival_order_count(spark, paths):
+    _land(paths.landing, DELIVERIES[2:3])
+    jobs.run_to_end(jobs.start_hourly_family_counts(spark, paths))
+    _land(paths.landing, DELIVERIES[:2], first_file=5)
+    jobs.run_to_end(jobs.start_hourly_family_counts(spark, paths))
+    assert jobs.current_hourly_family_counts(spark, paths).agg({"n": "sum"}).first()[0] == 6
+
+
+def test_validation_of_a_clean_feed(spark, paths):
+    _land(paths.landing, DELIVERIES[:1])
+    jobs.run_to_end(jobs.start_validation(spark, paths))
+    assert sorted(map(tuple, jobs.current_validation(spark, paths).collect())) == [(0, None), (1, None)]
 
 
 def test_compaction_keeps_current_values(spark, scratch_dir):
