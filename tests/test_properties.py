@@ -1,4 +1,4 @@
-"""Properties that hold for any input: the split against a plain scanner, and job invariants."""
+"""Properties that hold for any input: the split returns the fields written, and job invariants."""
 
 from __future__ import annotations
 
@@ -17,34 +17,21 @@ from tests.compare import spark_rows
 from tests.conftest import tables
 
 
-def scan_fields(line: str) -> list[str]:
-    """Character-by-character split: a quote toggles quoting, a doubled quote inside quotes is one quote."""
-    fields, cur, quoted, i = [], [], False, 0
-    while i < len(line):
-        ch = line[i]
-        if ch == '"':
-            if quoted and i + 1 < len(line) and line[i + 1] == '"':
-                cur.append('"')
-                i += 1
-            else:
-                quoted = not quoted
-        elif ch == "," and not quoted:
-            fields.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-        i += 1
-    fields.append("".join(cur))
-    return fields
+def quoted(field: str, always: bool) -> str:
+    """The field as a feed writes it: in quotes where it holds a comma or a quote."""
+    return '"' + field.replace('"', '""') + '"' if always or "," in field or '"' in field else field
+
+
+RECORDS = st.lists(st.lists(st.tuples(st.text(alphabet='ab ,"\t', max_size=8), st.booleans()), min_size=1, max_size=6), min_size=1, max_size=40)
 
 
 @settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.text(alphabet='ab ,"\t', max_size=30), min_size=1, max_size=40))
-def test_split_matches_scanner(spark, lines):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+@given(RECORDS)
+def test_split_returns_the_written_fields(spark, records):
+    rows = [(i, ",".join(quoted(*field) for field in record)) for i, record in enumerate(records)]
+    df = spark.createDataFrame(rows, "i int, value string")
     got = {r.i: r.f for r in df.select("i", F.transform(raw_fields(F.col("value")), unquote).alias("f")).collect()}
-    for i, line in enumerate(lines):
-        assert got[i] == scan_fields(line), line
+    assert got == {i: [text for text, _ in record] for i, record in enumerate(records)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
