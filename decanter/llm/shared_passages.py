@@ -175,15 +175,28 @@ def _cut_batches(length: int):
 
 
 def _compared(length: int):
-    def compare(pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.drop_duplicates("content")
-        found = repeats_at_anchor(pieces["before"].tolist(), pieces["after"].tolist(), length)
-        rows = [(a, b, at - x, at + y) for a, b, at, spans in zip(pieces["key_a"], pieces["key_b"], pieces["at"], found) for x, y in spans]
-        return pd.DataFrame(rows, columns=["key_a", "key_b", "start", "stop"])
+    """Compares the pieces of each anchor; rows come sorted by anchor."""
+
+    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        anchor, pieces = None, {}
+        for part in parts:
+            found = []
+            for row in part.itertuples(index=False):
+                if row.anchor != anchor:
+                    found += _repeated(list(pieces.values()), length)
+                    anchor, pieces = row.anchor, {}
+                pieces[row.content] = row
+            yield pd.DataFrame(found, columns=["key_a", "key_b", "start", "stop"])
+        yield pd.DataFrame(_repeated(list(pieces.values()), length), columns=["key_a", "key_b", "start", "stop"])
 
     return compare
 
 
+def _repeated(pieces: list, length: int) -> list[tuple[int, int, int, int]]:
+    found = repeats_at_anchor([p.before for p in pieces], [p.after for p in pieces], length)
+    return [(p.key_a, p.key_b, p.at - x, p.at + y) for p, spans in zip(pieces, found) for x, y in spans]
+
+
 def _removed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
         rows = []
@@ -231,7 +244,7 @@ def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lists = wanted.groupBy("key_a", "key_b").agg(F.collect_list("piece").alias("pieces"))
     cut = rows.join(lists, ["key_a", "key_b"]).select("key_a", "key_b", "text", "pieces")
     texts = cut.mapInPandas(_cut_batches(length), "anchor long, content long, key_a long, key_b long, at int, before binary, after binary")
-    partly = texts.groupBy("anchor").applyInPandas(_compared(length), "key_a long, key_b long, start int, stop int")
+    partly = texts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compared(length), "key_a long, key_b long, start int, stop int")
     spans = whole.unionByName(partly).groupBy("key_a", "key_b").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return (
