@@ -6,18 +6,13 @@
   letter groups of category names, trained on the outside labeller's labels
   with multinomial naive Bayes: one aggregation pass over the training rows,
   and wrong labels in the feed only dilute the counts of the right ones.
-* :func:`monthly_forecast` fits, per city, a trend and calendar-month offsets
-  to its monthly totals; Spark first reduces every city to one row per month,
-  so each fitted group is small whatever the city's share of the lines.
+* :func:`monthly_forecast` takes each city's mean month on a logarithmic scale.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
