@@ -2,6 +2,7 @@
 
 A multinomial logistic regression over sparse counts of single words and word
 pairs tells the licence families apart from ordinary text, its unknown class.
+Terms that too few training rows hold carry no weight and are not counted.
 It is trained on the notices below, each in many copies with words left out, and
 on paragraphs drawn from the corpus itself. A part of those paragraphs is held
 out: the probability that a notice needs is set so that at most one in a
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,9 @@ DROPPED_PERCENT = 10
 SAMPLE_DOCUMENTS = 500
 SAMPLE_PARAGRAPHS = 5_000
 
-FEATURES = 1 << 14
+# Training rows that must hold a term for the model to weigh it.
+LEAST_ROWS = 4
+
 HELD_OUT_PASSES = 0.001
 LEAST_PROBABILITY = 0.5
 LEAST_OVERLAP = 0.8
@@ -86,7 +89,14 @@ LEAST_OVERLAP = 0.8
 
 def words_of(text: Column) -> Column:
     """Lower-case words and numbers of a paragraph."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+
+def terms_of(words: Column) -> Column:
+    """The words, then every pair of neighbouring words joined by a space."""
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+    pairs = F.zip_with(firsts, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(words, pairs)
 
 
 def pairs_of(text: str) -> list[str]:
@@ -95,13 +105,14 @@ def pairs_of(text: str) -> list[str]:
 
 
 def paragraphs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(doc_id, paragraph, text, words) for every line with a word, lines numbered from 0."""
+    """(doc_id, paragraph, text, words, terms) for every line with a word, lines numbered from 0."""
     lines = docs.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("paragraph", "text"))
-    return lines.withColumn("words", words_of(F.col("text"))).where(F.size("words") > 0)
+    spoken = lines.where(F.col("text").rlike(r"[\p{L}\p{N}]")).withColumn("words", words_of(F.col("text")))
+    return spoken.withColumn("terms", terms_of(F.col("words")))
 
 
 def training_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(words, family, held_out): the notices with words left out, and drawn paragraphs."""
+    """(terms, family, held_out): the notices with words left out, and drawn paragraphs."""
     spark = docs.sparkSession
     known = [(family, text) for family, texts in NOTICES.items() for text in texts] + [(UNKNOWN, text) for text in OTHER_SENTENCES]
     copies = spark.createDataFrame(known, "family string, text string").crossJoin(spark.range(COPIES).withColumnRenamed("id", "copy"))
@@ -109,11 +120,12 @@ def training_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     def keep(word: Column, place: Column) -> Column:
         return (F.col("copy") == 0) | (F.pmod(F.xxhash64(word, place, "copy"), F.lit(100)) >= DROPPED_PERCENT)
 
-    notices = copies.select(F.filter(words_of(F.col("text")), keep).alias("words"), "family", F.lit(False).alias("held_out"))
+    kept = copies.withColumn("words", F.filter(words_of(F.col("text")), keep))
+    notices = kept.select(terms_of(F.col("words")).alias("terms"), "family", F.lit(False).alias("held_out"))
     drawn = docs.orderBy(F.xxhash64(F.col(id_column).cast("string"))).limit(SAMPLE_DOCUMENTS)
     spoken = F.lower("text").rlike("licen[sc]")
     ordinary = paragraphs(drawn, id_column, text_column).where(~spoken).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_PARAGRAPHS)
-    return notices.unionByName(ordinary.select("words", F.lit(UNKNOWN).alias("family"), (F.pmod(F.hash("text"), F.lit(4)) == 0).alias("held_out")))
+    return notices.unionByName(ordinary.select("terms", F.lit(UNKNOWN).alias("family"), (F.pmod(F.hash("text"), F.lit(4)) == 0).alias("held_out")))
 
 
 def licence_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -127,13 +139,10 @@ def licence_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     checkpoint_root(docs.sparkSession)
     families = [UNKNOWN, *sorted(NOTICES)]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    rows = training_rows(docs, id_column, text_column).withColumn("label", label.cast("double")).repartition(2).checkpoint()
+    rows = training_rows(docs, id_column, text_column).withColumn("label", label.cast("double")).coalesce(1).checkpoint()
     features = Pipeline(
         stages=[
-            NGram(n=2, inputCol="words", outputCol="pairs"),
-            HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="word_counts"),
-            HashingTF(numFeatures=FEATURES, inputCol="pairs", outputCol="pair_counts"),
-            VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
+            CountVectorizer(inputCol="terms", outputCol="features", minDF=LEAST_ROWS),
             LogisticRegression(family="multinomial", regParam=0.001, maxIter=40),
         ]
     )
@@ -149,6 +158,6 @@ def licence_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     found = scored(paragraphs(docs, id_column, text_column)).where(F.col("probability") > least).withColumn("licence", licence)
     overlap = F.lit(0.0)
     for family, notices in NOTICES.items():
-        shares = [F.size(F.array_intersect("pairs", F.array(*map(F.lit, set_of)))) / len(set_of) for set_of in (sorted(set(pairs_of(n))) for n in notices)]
+        shares = [F.size(F.array_intersect("terms", F.array(*map(F.lit, set_of)))) / len(set_of) for set_of in (sorted(set(pairs_of(n))) for n in notices)]
         overlap = F.when(F.col("licence") == family, F.greatest(*shares)).otherwise(overlap)
     return found.select("doc_id", "paragraph", "licence", "probability", overlap.alias("overlap")).withColumn("confirmed", F.col("overlap") >= LEAST_OVERLAP)
