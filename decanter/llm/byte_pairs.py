@@ -31,25 +31,29 @@ LONGEST_WORD = 256
 # Words whose tokens a worker keeps; at the limit it starts anew.
 KEPT_WORDS = 1_000_000
 
-MERGE_WORDS = """
+# Every row carries its right neighbour's token. A pair's rank and position are one
+# number, so that the smallest is the leftmost pair of lowest rank. A word without
+# a pair to merge passes one last time, marked as final.
+MERGE_WORDS = f"""
 WITH RECURSIVE step AS (
-  SELECT word, pos, token, 0 AS round FROM positions
+  SELECT word, pos, token, lead(token) OVER (PARTITION BY word ORDER BY pos) AS next, false AS final FROM positions
   UNION ALL
-  SELECT word, pos, CASE WHEN pos = lowest.pos THEN lowest.merged ELSE token END, round + 1
+  SELECT word, pos,
+    CASE WHEN pos = lowest % {LONGEST_WORD} THEN lowest // {LONGEST_WORD} ELSE token END,
+    CASE WHEN pos = lowest % {LONGEST_WORD} THEN second_next
+         WHEN after = lowest % {LONGEST_WORD} THEN lowest // {LONGEST_WORD} ELSE next END,
+    lowest IS NULL
   FROM (
-    SELECT word, pos, token, round,
-      lag(pos) OVER (PARTITION BY word ORDER BY pos) AS before,
-      min(CASE WHEN merged IS NOT NULL THEN {'merged': merged, 'pos': pos} END) OVER (PARTITION BY word) AS lowest
-    FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS next FROM step)
-    LEFT JOIN merges ON first = token AND second = next
+    SELECT word, pos, token, next,
+      lag(pos) OVER neighbours AS before, lead(pos) OVER neighbours AS after, lead(next) OVER neighbours AS second_next,
+      min(merged * {LONGEST_WORD} + pos) OVER (neighbours ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS lowest
+    FROM step LEFT JOIN merges ON first = token AND second = next
+    WHERE NOT final
+    WINDOW neighbours AS (PARTITION BY word ORDER BY pos)
   )
-  WHERE lowest IS NOT NULL AND before IS DISTINCT FROM lowest.pos
+  WHERE lowest IS NULL OR before IS DISTINCT FROM lowest % {LONGEST_WORD}
 )
-SELECT word, list(token ORDER BY pos) AS tokens
-FROM (SELECT *, max(round) OVER (PARTITION BY word) AS final FROM step)
-WHERE round = final
-GROUP BY word
-ORDER BY word
+SELECT word, token FROM step WHERE final ORDER BY word, pos
 """
 
 DECODE_TOKENS = """
@@ -100,9 +104,9 @@ class WordEncoder:
                 word=np.repeat(np.arange(len(part), dtype=np.int32), lengths),
                 pos=(np.arange(len(tokens)) - starts).astype(np.int32),
                 token=tokens,
-            )["tokens"].combine_chunks()
-            packed, ends = merged.flatten().to_numpy().astype(np.int32).tobytes(), merged.offsets.to_numpy() * 4
-            ends = ends - ends[0]
+            )
+            packed = merged["token"].to_numpy().astype(np.int32).tobytes()
+            ends = np.concatenate(([0], 4 * np.cumsum(np.bincount(merged["word"].to_numpy(), minlength=len(part)))))
             for word, a, b in zip(short[at:], ends[:-1].tolist(), ends[1:].tolist()):
                 self.kept[word] = packed[a:b]
 
