@@ -9,7 +9,9 @@ Nothing moves between tasks, and a word that comes again is encoded once.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count, islice
 
 import duckdb
 import numpy as np
@@ -21,15 +23,15 @@ from decanter.llm.token_counts import PrefixCounter
 from decanter.llm.vocabulary import PerWorker, Vocabulary, read_ranks, words_of
 
 # Words merged in one query, and token positions decoded in one query.
-WORDS_AT_ONCE = 50_000
-TOKENS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 20_000
+TOKENS_AT_ONCE = 500_000
 
 # Longer words take too many rounds over too many rows; they are encoded from
 # left to right instead, with the same result.
 LONGEST_WORD = 256
 
-# Words whose tokens a worker keeps; at the limit it starts anew.
-KEPT_WORDS = 1_000_000
+# Words whose tokens a worker keeps; beyond them it starts anew with the next batch.
+KEPT_WORDS = 500_000
 
 # Every row carries its right neighbour's token. A pair's rank and position are one
 # number, so that the smallest is the leftmost pair of lowest rank. A word without
@@ -63,18 +65,11 @@ GROUP BY text
 """
 
 
-class WordEncoder:
-    """Merges and decodes tokens in a DuckDB database of one worker process."""
+class TokenTables:
+    """A DuckDB database of one worker process, with a table made from the vocabulary."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary = vocabulary
-        self.long_words = PrefixCounter(vocabulary)
-        self.kept: dict[str, bytes] = {}
-        ids, merges = vocabulary.ids, vocabulary.merges
-        self.byte_tokens = np.array([ids[bytes([b])] for b in range(256)], np.int32)
+    def __init__(self) -> None:
         self.database = duckdb.connect(config={"threads": 1})
-        self.load("merges", first=[ids[a] for a, _ in merges], second=[ids[b] for _, b in merges], merged=list(merges.values()))
-        self.load("vocabulary", token=list(ids.values()), digits=[token.hex() for token in ids])
 
     def load(self, name: str, **columns: list) -> None:
         types = {"digits": pa.string()}
@@ -89,13 +84,31 @@ class WordEncoder:
         finally:
             self.database.unregister("positions")
 
-    def learn(self, words: list[str]) -> None:
-        """Encodes new words and keeps their tokens as packed 32-bit integers."""
-        for word in (w for w in words if len(w.encode()) > LONGEST_WORD):
-            self.kept[word] = np.array(self.long_words.encode(word.encode()), np.int32).tobytes()
-        short = [w for w in words if w not in self.kept]
+
+class WordEncoder(TokenTables):
+    """Merges the bytes of words into tokens."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__()
+        self.long_words = PrefixCounter(vocabulary)
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.tokens: list[bytes] = []
+        ids, merges = vocabulary.ids, vocabulary.merges
+        self.byte_tokens = np.array([ids[bytes([b])] for b in range(256)], np.int32)
+        self.load("merges", first=[ids[a] for a, _ in merges], second=[ids[b] for _, b in merges], merged=list(merges.values()))
+
+    def learn(self) -> None:
+        """Encodes the words numbered since the last call; tokens are kept as packed 32-bit integers."""
+        words = [word.encode() for word in islice(self.numbers, len(self.tokens), None)]
+        learnt = [b""] * len(words)
+        short = []
+        for number, word in enumerate(words):
+            if len(word) > LONGEST_WORD:
+                learnt[number] = np.array(self.long_words.encode(word), np.int32).tobytes()
+            else:
+                short.append((number, word))
         for at in range(0, len(short), WORDS_AT_ONCE):
-            part = [w.encode() for w in short[at : at + WORDS_AT_ONCE]]
+            numbers, part = zip(*short[at : at + WORDS_AT_ONCE])
             lengths = np.fromiter(map(len, part), np.int32, len(part))
             starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
             tokens = self.byte_tokens[np.frombuffer(b"".join(part), np.uint8)]
@@ -107,29 +120,38 @@ class WordEncoder:
             )
             packed = merged["token"].to_numpy().astype(np.int32).tobytes()
             ends = np.concatenate(([0], 4 * np.cumsum(np.bincount(merged["word"].to_numpy(), minlength=len(part)))))
-            for word, a, b in zip(short[at:], ends[:-1].tolist(), ends[1:].tolist()):
-                self.kept[word] = packed[a:b]
+            for number, a, b in zip(numbers, ends[:-1].tolist(), ends[1:].tolist()):
+                learnt[number] = packed[a:b]
+        self.tokens += learnt
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Token ids of each text."""
-        if len(self.kept) > KEPT_WORDS:
-            self.kept.clear()
-        split = [words_of(t) if t else [] for t in texts]
-        self.learn(list({w for words in split for w in words} - self.kept.keys()))
-        packed = [b"".join(map(self.kept.__getitem__, words)) for words in split]
+        if len(self.tokens) > KEPT_WORDS:
+            self.numbers, self.tokens = defaultdict(count().__next__), []
+        numbered = [np.fromiter(map(self.numbers.__getitem__, words_of(t or "")), np.int32) for t in texts]
+        self.learn()
+        packed = [b"".join(map(self.tokens.__getitem__, numbers.tolist())) for numbers in numbered]
         return _lists(np.frombuffer(b"".join(packed), np.int32), [len(p) // 4 for p in packed])
 
+
+class TokenDecoder(TokenTables):
+    """Joins tokens with their bytes."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__()
+        self.load("vocabulary", token=list(vocabulary.ids.values()), digits=[token.hex() for token in vocabulary.ids])
+
     def decode(self, ids: pa.Array) -> list[bytes]:
         """Bytes of each list of token ids; a null list is empty."""
         lengths = np.fromiter((len(x) if x.is_valid else 0 for x in ids), np.int64, len(ids))
         tokens, texts = ids.flatten().to_numpy(), np.repeat(np.arange(len(ids)), lengths)
-        found: list[list[str]] = [[] for _ in range(len(ids))]
+        found: list[list[bytes]] = [[] for _ in range(len(ids))]
         for at in range(0, len(tokens), TOKENS_AT_ONCE):
             part = slice(at, at + TOKENS_AT_ONCE)
             decoded = self.query(DECODE_TOKENS, text=texts[part], pos=np.arange(len(tokens[part])), token=tokens[part])
             for text, digits in zip(decoded["text"].to_pylist(), decoded["digits"].to_pylist()):
-                found[text].append(digits)
-        return [bytes.fromhex("".join(parts)) for parts in found]
+                found[text].append(bytes.fromhex(digits))
+        return [b"".join(parts) for parts in found]
 
 
 def _lists(values: np.ndarray, lengths: list[int]) -> pa.Array:
@@ -155,7 +177,7 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, ids, decoded): the bytes that the token ids stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(PerWorker(WordEncoder, read_ranks(ranks_path)))
+    shared = encoded.sparkSession.sparkContext.broadcast(PerWorker(TokenDecoder, Vocabulary(read_ranks(ranks_path).ids, {})))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:

@@ -26,10 +26,10 @@ def library(path):
 def test_random_words(path, library):
     rng = random.Random(2)
     texts = ["".join(rng.choice("aabbcdetion  \n'é漢1!") for _ in range(rng.randint(0, 80))) for _ in range(400)]
-    encoder = byte_pairs.WordEncoder(read_ranks(path))
+    encoder, decoder = byte_pairs.WordEncoder(read_ranks(path)), byte_pairs.TokenDecoder(read_ranks(path))
     ids = encoder.encode(texts)
     assert ids.to_pylist() == [library.encode_ordinary(t) for t in texts]
-    assert encoder.decode(ids) == [t.encode() for t in texts]
+    assert decoder.decode(ids) == [t.encode() for t in texts]
 
 
 def test_table(spark, path, library):
