@@ -4,8 +4,8 @@ A multinomial logistic regression over sparse counts of single words and word
 pairs tells the licence families apart from ordinary text, its unknown class.
 Terms that too few training rows hold carry no weight and are not counted.
 It is trained on the notices below, each in many copies with words left out, and
-on paragraphs drawn from the corpus itself. A part of those paragraphs is held
-out: the probability that a notice needs is set so that at most one in a
+on paragraphs drawn from the corpus itself, without those that speak of licences
+or repeat a notice or a part of one. A part of those paragraphs is held out: the probability that a notice needs is set so that at most one in a
 thousand of them would pass. A predicted paragraph is confirmed if it holds most
 of the word pairs of one of its family's notices.
 
@@ -86,6 +86,11 @@ HELD_OUT_PASSES = 0.001
 LEAST_PROBABILITY = 0.5
 LEAST_OVERLAP = 0.8
 
+# A line of a wrapped notice has this share of its own word pairs from the notice,
+# and at least so many of them.
+LEAST_LINE_SHARE = 0.4
+LEAST_LINE_PAIRS = 3
+
 
 def words_of(text: Column) -> Column:
     """Lower-case words and numbers of a paragraph."""
@@ -104,6 +109,22 @@ def pairs_of(text: str) -> list[str]:
     return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
+def pairs_shared(notice: str) -> tuple[Column, int]:
+    """How many of a notice's different word pairs are in ``terms``, and how many it has."""
+    pairs = sorted(set(pairs_of(notice)))
+    return F.size(F.array_intersect("terms", F.array(*map(F.lit, pairs)))), len(pairs)
+
+
+def repeats_notice() -> Column:
+    """Whether a paragraph holds most of a notice, or is itself mostly a part of one."""
+    own = F.size("words") - 1
+    found = F.lit(False)
+    for notice in (n for notices in NOTICES.values() for n in notices):
+        shared, size = pairs_shared(notice)
+        found = found | (shared >= LEAST_OVERLAP * size) | ((shared >= LEAST_LINE_PAIRS) & (shared >= LEAST_LINE_SHARE * own))
+    return found
+
+
 def paragraphs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """(doc_id, paragraph, text, words, terms) for every line with a word, lines numbered from 0."""
     lines = docs.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("paragraph", "text"))
@@ -124,7 +145,7 @@ def training_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     notices = kept.select(terms_of(F.col("words")).alias("terms"), "family", F.lit(False).alias("held_out"))
     drawn = docs.orderBy(F.xxhash64(F.col(id_column).cast("string"))).limit(SAMPLE_DOCUMENTS)
     spoken = F.lower("text").rlike("licen[sc]")
-    ordinary = paragraphs(drawn, id_column, text_column).where(~spoken).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_PARAGRAPHS)
+    ordinary = paragraphs(drawn, id_column, text_column).where(~spoken & ~repeats_notice()).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_PARAGRAPHS)
     return notices.unionByName(ordinary.select("terms", F.lit(UNKNOWN).alias("family"), (F.pmod(F.hash("text"), F.lit(4)) == 0).alias("held_out")))
 
 
@@ -158,6 +179,6 @@ def licence_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     found = scored(paragraphs(docs, id_column, text_column)).where(F.col("probability") > least).withColumn("licence", licence)
     overlap = F.lit(0.0)
     for family, notices in NOTICES.items():
-        shares = [F.size(F.array_intersect("terms", F.array(*map(F.lit, set_of)))) / len(set_of) for set_of in (sorted(set(pairs_of(n))) for n in notices)]
+        shares = [shared / size for shared, size in map(pairs_shared, notices)]
         overlap = F.when(F.col("licence") == family, F.greatest(*shares)).otherwise(overlap)
     return found.select("doc_id", "paragraph", "licence", "probability", overlap.alias("overlap")).withColumn("confirmed", F.col("overlap") >= LEAST_OVERLAP)

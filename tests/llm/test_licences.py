@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from decanter.llm.licences import licence_paragraphs
+from pyspark.sql import functions as F
+
+from decanter.llm.licences import licence_paragraphs, training_rows
 
 SCHEMA = "doc_id long, text string, words string, label int"
 
@@ -27,3 +29,21 @@ def test_notices_and_ordinary_text(spark):
 
 def test_empty_table(spark):
     assert licence_paragraphs(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_wrapped_notices_are_not_ordinary_text(spark):
+    # Made up for the test: code headers whose lines don't speak of a licence.
+    lines = [
+        "Redistribution and use in source and binary forms, with or without",
+        "modification, are permitted provided that the following conditions are met:",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "of this software and associated documentation files (the 'Software'), to deal",
+    ]
+    texts = ["\n".join([f"module {i} reads the file", *lines, f"and {i} writes it to the disk"]) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], SCHEMA)
+    drawn = training_rows(docs, "doc_id", "text").where("family = 'unknown'").select(F.explode("terms").alias("term")).distinct()
+    kept = {r.term for r in drawn.collect()}
+    assert "reads the" in kept and not kept & {"binary forms", "following conditions", "hereby granted", "associated documentation"}
+    whole = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    docs = spark.createDataFrame([(i, f"{t}\n{whole}", "clash", 1) for i, t in enumerate(texts)], SCHEMA)
+    assert licence_paragraphs(docs).where("confirmed and licence = 'BSD' and paragraph = 6").count() == len(texts)
