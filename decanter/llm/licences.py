@@ -28,6 +28,11 @@ UNKNOWN = "unknown"
 
 # Notices by which works state their licence, by family.
 NOTICES = {
+    "All rights reserved": [
+        "All rights reserved.",
+        "Copyright by the authors. All rights reserved.",
+        "Copyright (c) 2020 by the publisher, all rights reserved worldwide.",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -62,14 +67,15 @@ NOTICES = {
     ],
 }
 
-# Sentences that speak of licences without granting one.
+# Sentences that speak of licences and rights without stating any terms.
 OTHER_SENTENCES = [
     "A driving licence is required to rent a car.",
     "The restaurant lost its license to serve alcohol last year.",
     "The general public was free to visit the work of the foundation.",
     "Permission to use the hall is granted by the school.",
     "The new version 2.0 of the software was released in May.",
-    "All rights reserved.",
+    "All seats in the first row are reserved for guests.",
+    "The rights of all workers were the theme of the day.",
 ]
 
 # Training rows: copies of each notice and sentence, and documents and paragraphs

@@ -14,8 +14,10 @@ NOTICES = {
     "All of it is released under the MIT License!": "MIT",
     "This book is licensed under the GNU General Public License, version 3": "GPL",
     "Text licensed under CC BY-NC 4.0": "Creative Commons",
+    "All rights reserved.": "All rights reserved",
+    "(c) 1998 Hill Press. ALL RIGHTS RESERVED": "All rights reserved",
 }
-ORDINARY = ["The licence of the old inn was on the wall.", "She walked to the river and read the news.", "Version 7 of the map is out."]
+ORDINARY = ["The licence of the old inn was on the wall.", "She walked to the river and read the news.", "Version 7 of the map is out.", "All rooms were reserved."]
 
 
 def test_notices_and_ordinary_text(spark):
