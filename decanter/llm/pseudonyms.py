@@ -3,8 +3,9 @@
 Every value found is checked first: card numbers by their check digit, dates by
 the calendar, network addresses by their range. A valid value is then permuted
 within its own format by a Feistel network whose round function is a keyed
-digest. The same value always gets the same pseudonym, whatever its separators,
-so records stay linked across documents; different values get different ones.
+digest. The same value always gets the same pseudonym, whatever its separators
+or the case of a secret's letters, so records stay linked across documents;
+different values get different ones.
 Only the holder of the key can undo it.
 
 All work is done by column expressions on the row itself: no shuffle, and no
@@ -29,9 +30,9 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
-PHONE = r"(?<![0-9+])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+PHONE = r"(?<![0-9+])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-SECRET = r"(?<![A-Za-z0-9])(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{32,64}(?![A-Za-z0-9])"
+SECRET = r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])"
 ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD, SECRET))
 
 # Days that take part, from 1900-01-01 on: a square number of them, so that two
@@ -111,12 +112,17 @@ def _laid_out(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), place), "")
 
 
+def _cased_like(value: Column, new: Column) -> Column:
+    """Puts the letters of ``new`` in upper case where the value has them so."""
+    return F.array_join(F.zip_with(F.split(value, ""), F.split(new, ""), lambda old, letter: F.when(old.rlike("[A-Z]"), F.upper(letter)).otherwise(letter)), "")
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that isn't valid stays as it is."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
     card = permuted_text(body, (DIGITS,), key, "card")
-    # A phone number's first digits are 2 to 9, so 0 and 1 stay apart from them.
+    # Area codes in use start with 2 to 9, so 0 and 1 stay apart from them.
     phone = F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), permuted_text(F.right(digits, F.lit(10)), ("01", "23456789"), key, "phone"))
     octets = F.split(value, r"\.")
     halves = [F.get(octets, F.lit(i)).try_cast("int") * 256 + F.get(octets, F.lit(i + 1)).try_cast("int") for i in (0, 2)]
@@ -134,7 +140,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^{ADDRESS}$"), permuted_pair(*halves, 1 << 16, key, "address", address))
         .when(value.rlike(f"^{DATE}$"), F.when(day < DAY_SIDE**2, permuted_pair(F.floor(day / DAY_SIDE), day % DAY_SIDE, DAY_SIDE, key, "date", date)).otherwise(value))
         .when(value.rlike(f"^{PHONE}$"), _laid_out(value, phone))
-        .when(value.rlike("[a-f]"), permuted_text(value, (DIGITS, "abcdef"), key, "secret"))
+        .when(value.rlike("[A-Fa-f]"), _cased_like(value, permuted_text(F.lower(value), (DIGITS, "abcdef"), key, "secret")))
         .when(check_digit(body) == F.right(digits, F.lit(1)), _laid_out(value, F.concat(card, check_digit(card))))
         .otherwise(value)
     )

@@ -14,11 +14,13 @@ VALUES = {
     "4111 1111 1111 1111": r"\d{4} \d{4} \d{4} \d{4}",
     "4111111111111111": r"\d{16}",
     "+1 (743) 555-3824": r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}",
+    "+1 (017) 155-7713": r"\+1 \([01]{2}[2-9]\) [01][2-9]{2}-[2-9]{2}[01][2-9]",
     "743-555-3824": r"[2-9]\d\d-[2-9]\d\d-\d{4}",
     "jo.Doe19@mail5.example.com": r"[a-z]{2}\.[A-Z][a-z]{2}\d\d@mail5\.example\.com",
     "217.94.102.185": r"(\d{1,3}\.){3}\d{1,3}",
     "1987-02-28": r"(19|20)\d\d-\d\d-\d\d",
     "11acdfb36bb72224148e6160f674b4be45601bff": r"\d\d[a-f]{4}[a-f0-9]{34}",
+    "11ACDFB36BB72224148E6160F674B4BE45601BFF": r"\d\d[A-F]{4}[A-F0-9]{34}",
 }
 UNTOUCHED = ["4111111111111112", "2001-02-30", "1.2.3", "300.1.1.1", "Version 2.0.", "at 12:30, 1999", "a@b", "", "é 漢 $1 \\1"]
 
@@ -41,6 +43,7 @@ def test_texts(spark):
     assert got[-1] == " and ".join(new.values())
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"] and luhn(new["4111111111111111"])
     assert re.sub(r"\D", "", new["+1 (743) 555-3824"])[1:] == re.sub(r"\D", "", new["743-555-3824"])
+    assert new["11ACDFB36BB72224148E6160F674B4BE45601BFF"].lower() == new["11acdfb36bb72224148e6160f674b4be45601bff"]
     assert dt.date.fromisoformat(new["1987-02-28"])
     other = pseudonymise(docs, "other key").orderBy(F.desc("doc_id")).first().text
     assert other != got[-1]
