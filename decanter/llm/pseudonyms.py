@@ -31,7 +31,17 @@ OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
 PHONE = r"(?<![0-9+])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+
+# Card numbers are unbroken or in groups. A run of fours may hold other numbers of
+# four digits too, so check digits tell where its cards start. Looser groups come
+# last. No match goes on into a value of another kind or a card of a fixed layout.
+OTHERS = f"{ADDRESS}|{DATE}|{PHONE}"
+UNBROKEN = r"[0-9]{14,19}(?![0-9])"
+SIXES = r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}(?![0-9])"
+FOURS = rf"[0-9]{{4}}(?:[ -](?!{OTHERS}|{SIXES})[0-9]{{4}}){{3,}}(?:[ -](?!{OTHERS})[0-9]{{1,3}}(?![0-9/]))?(?![0-9])"
+LOOSE = "|".join(rf"[0-9](?:(?:{mark}(?!{OTHERS}|{UNBROKEN}|{SIXES}|{FOURS}))?[0-9]){{12,18}}(?![0-9])" for mark in " -")
+CARD = rf"(?<![0-9])(?:{UNBROKEN}|{SIXES}|{FOURS}|{LOOSE})"
+
 SECRET = r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])"
 ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD, SECRET))
 
@@ -112,6 +122,39 @@ def _laid_out(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), place), "")
 
 
+def _is_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1))
+
+
+def _card(value: Column, key: str) -> Column:
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    new = permuted_text(F.substr(digits, F.lit(1), F.length(digits) - 1), (DIGITS,), key, "card")
+    return _laid_out(value, F.concat(new, check_digit(new)))
+
+
+def _cards_in_fours(value: Column, key: str) -> Column:
+    """Replaces the cards in a run of four-digit groups; the last group may be shorter.
+
+    A card has four groups, or else takes all the rest with the short last one.
+    """
+
+    def step(state: Column, group: Column) -> Column:
+        start = group * 5 + 1
+        four, rest = F.substr(value, start, F.lit(19)), F.substr(value, start)
+        found = F.when((F.length(four) == 19) & _is_card(four), four).when(F.length(rest).between(21, 23) & _is_card(rest), rest)
+
+        def added(card: Column) -> Column:
+            size = F.coalesce(F.length(card), F.lit(4))
+            new = F.coalesce(_card(card, key), F.substr(value, start, F.lit(4)))
+            return F.struct(F.concat(state["text"], new, F.substr(value, start + size, F.lit(1))).alias("text"), (start + size + 1).alias("next"))
+
+        return F.when(start < state["next"], state).otherwise(F.get(F.transform(F.array(found), added), F.lit(0)))
+
+    groups = F.sequence(F.lit(0), F.floor((F.length(value) - 1) / 5).cast("int"))
+    return F.aggregate(groups, F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), step, lambda state: state["text"])
+
+
 def _cased_like(value: Column, new: Column) -> Column:
     """Puts the letters of ``new`` in upper case where the value has them so."""
     return F.array_join(F.zip_with(F.split(value, ""), F.split(new, ""), lambda old, letter: F.when(old.rlike("[A-Z]"), F.upper(letter)).otherwise(letter)), "")
@@ -120,8 +163,6 @@ def _cased_like(value: Column, new: Column) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that isn't valid stays as it is."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    card = permuted_text(body, (DIGITS,), key, "card")
     # Area codes in use start with 2 to 9, so 0 and 1 stay apart from them.
     phone = F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), permuted_text(F.right(digits, F.lit(10)), ("01", "23456789"), key, "phone"))
     octets = F.split(value, r"\.")
@@ -141,7 +182,8 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^{DATE}$"), F.when(day < DAY_SIDE**2, permuted_pair(F.floor(day / DAY_SIDE), day % DAY_SIDE, DAY_SIDE, key, "date", date)).otherwise(value))
         .when(value.rlike(f"^{PHONE}$"), _laid_out(value, phone))
         .when(value.rlike("[A-Fa-f]"), _cased_like(value, permuted_text(F.lower(value), (DIGITS, "abcdef"), key, "secret")))
-        .when(check_digit(body) == F.right(digits, F.lit(1)), _laid_out(value, F.concat(card, check_digit(card))))
+        .when(value.rlike(f"^{FOURS}$"), _cards_in_fours(value, key))
+        .when(_is_card(value), _card(value, key))
         .otherwise(value)
     )
 

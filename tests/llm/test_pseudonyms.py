@@ -50,6 +50,32 @@ def test_texts(spark):
     assert pseudonymise(docs.limit(0), "key").columns == docs.columns
 
 
+def test_neighbours_do_not_join_a_card(spark):
+    # Made up for the test; values in brackets are to be replaced, each as if it stood alone.
+    texts = [
+        "[4111 1111 1111 1111] 123",
+        "[4111 1111 1111 1111] 12/27",
+        "[4111-1111-1111-1111] 1227 5",
+        "2023 [4111 1111 1111 1111]",
+        "123456 [4111 1111 1111 1111] 12",
+        "12 [4111111111111111] 123",
+        "[4111 1111 1111 1111] [5500 0000 0000 0004] 9",
+        "[4111 1111 1111 1111] [2024-01-31]",
+        "[4111 1111 1111 1111] [743-555-3824]",
+        "123456 [2024-01-31]",
+        "77 [3782 822463 10005] 1234",
+        "[6304 0000 0000 0001 008]",
+        "[411111 1111111111]",
+        "[4222222222222]",
+    ]
+    values = sorted({v for t in texts for v in re.findall(r"\[(.*?)\]", t)})
+    new = {r.v: r.p for r in spark.createDataFrame([(v,) for v in values], "v string").select("v", pseudonym(F.col("v"), "key").alias("p")).collect()}
+    assert all(v[-6:] != p[-6:] for v, p in new.items())
+    docs = spark.createDataFrame([(i, re.sub(r"[\[\]]", "", t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = [r.text for r in pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert got == [re.sub(r"\[(.*?)\]", lambda m: new[m[1]], t) for t in texts]
+
+
 def test_every_date_has_its_own_pseudonym(spark):
     days = spark.range(DAY_SIDE**2).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("day"))
     new = days.select(pseudonym(F.col("day"), "key").alias("day"))
