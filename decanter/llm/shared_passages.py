@@ -17,6 +17,10 @@ logarithmic time; the bytes themselves then confirm it. Neighbours in this order
 are joined from the longest common extension down, each time looking up the
 closest text to the left of the anchor, which finds all repeated strings without
 comparing all pairs.
+
+Crowded anchors. A passage that many documents share can have very many
+surroundings. Their strings are counted one by one by a 128-bit digest instead,
+which spreads an anchor over all tasks and finds the same repeats.
 """
 
 from __future__ import annotations
@@ -37,6 +41,12 @@ from decanter.session import checkpoint_root
 LENGTH = 400
 ANCHOR_BYTES = 32
 
+# Pieces with one anchor that a single task may sort.
+CROWD = 1_000
+
+# Strings handed on at once.
+STRINGS_AT_ONCE = 200_000
+
 # Text positions handled at once; a position fits the low bits of a hash.
 PLACE_BITS = 20
 CHUNK = 1 << PLACE_BITS
@@ -174,6 +184,31 @@ def _cut_batches(length: int):
     return batches
 
 
+def _string_batches(length: int):
+    """A digest for each string of the pieces, with its place."""
+
+    def frame(found: list[np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame(np.concatenate(found), columns=["digest_a", "digest_b", "key_a", "key_b", "start"])
+
+    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            found, size = [], 0
+            for a, b, text, pieces in part.itertuples(index=False):
+                data = text.encode()
+                for p in pieces:
+                    starts = np.arange(p["first"], p["last"] + 1, dtype=np.int64)
+                    digests = b"".join(hashlib.blake2b(data[i : i + length], digest_size=16).digest() for i in starts.tolist())
+                    found.append(np.column_stack((np.frombuffer(digests, np.int64).reshape(-1, 2), np.full_like(starts, a), np.full_like(starts, b), starts)))
+                    size += len(starts)
+                    if size >= STRINGS_AT_ONCE:
+                        yield frame(found)
+                        found, size = [], 0
+            if found:
+                yield frame(found)
+
+    return batches
+
+
 def _compared(length: int):
     """Compares the pieces of each anchor; rows come sorted by anchor."""
 
@@ -216,12 +251,13 @@ def _removed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
 
-def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
+def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans) for every row.
 
     ``spans`` are the removed runs as [start, stop] byte places. A null text is
     empty. Rows repeated with id and text count as copies of each other; an
-    empty table gives an empty result.
+    empty table gives an empty result. Anchors with more than ``crowd`` pieces are
+    spread over all tasks.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -236,16 +272,26 @@ def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     place = F.struct("key_a", "key_b", "first", "at", "last")
     counted = pieces.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
     met = pieces.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count(F.lit(1)).alias("total")).where("total > 1")
-    shared = counted.join(met, "anchor").select("anchor", "content", "n", "place", (F.col("low") != F.col("high")).alias("differing")).checkpoint()
+    shared = counted.join(met, "anchor").select("anchor", "content", "n", "place", (F.col("low") != F.col("high")).alias("differing"), (F.col("total") > crowd).alias("crowded")).checkpoint()
 
     copies = shared.where("n > 1").select("anchor", "content")
     whole = pieces.join(copies, ["anchor", "content"]).select("key_a", "key_b", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
-    wanted = shared.where("differing").select("place.key_a", "place.key_b", F.struct("anchor", "content", "place.first", "place.at", "place.last").alias("piece"))
-    lists = wanted.groupBy("key_a", "key_b").agg(F.collect_list("piece").alias("pieces"))
-    cut = rows.join(lists, ["key_a", "key_b"]).select("key_a", "key_b", "text", "pieces")
-    texts = cut.mapInPandas(_cut_batches(length), "anchor long, content long, key_a long, key_b long, at int, before binary, after binary")
+
+    def cut(pieces: DataFrame) -> DataFrame:
+        wanted = pieces.select("place.key_a", "place.key_b", F.struct("anchor", "content", "place.first", "place.at", "place.last").alias("piece"))
+        lists = wanted.groupBy("key_a", "key_b").agg(F.collect_list("piece").alias("pieces"))
+        return rows.join(lists, ["key_a", "key_b"]).select("key_a", "key_b", "text", "pieces")
+
+    texts = cut(shared.where("differing and not crowded")).mapInPandas(_cut_batches(length), "anchor long, content long, key_a long, key_b long, at int, before binary, after binary")
     partly = texts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compared(length), "key_a long, key_b long, start int, stop int")
-    spans = whole.unionByName(partly).groupBy("key_a", "key_b").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    found = whole.unionByName(partly)
+    crowded = shared.where("differing and crowded")
+    if not crowded.isEmpty():
+        cut(crowded).write.parquet(f"{folder}-crowded")
+        strings = spark.read.parquet(f"{folder}-crowded").mapInPandas(_string_batches(length), "digest_a long, digest_b long, key_a long, key_b long, start int")
+        repeated = strings.groupBy("digest_a", "digest_b").count().where("count > 1").drop("count")
+        found = found.unionByName(strings.join(repeated, ["digest_a", "digest_b"], "left_semi").select("key_a", "key_b", "start", (F.col("start") + length).alias("stop")))
+    spans = found.groupBy("key_a", "key_b").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return (
         rows.join(spans, ["key_a", "key_b"], "left")

@@ -50,6 +50,13 @@ def test_equals_brute_force(spark, seed):
     assert all(sum(b - a for a, b in r.spans) == r.n_removed for r in got)
 
 
+def test_crowded_anchors_are_spread_and_lose_nothing(spark):
+    texts = made_texts(random.Random(3))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = shared_passages(docs, length=50, crowd=1).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in got] == brute([(t or "").encode() for t in texts], 50)
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert shared_passages(spark.createDataFrame([], schema)).count() == 0
