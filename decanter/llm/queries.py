@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.llm import archives, byte_pairs, decontamination, licences, pseudonyms, repetition, sharding, simhash
+from decanter.llm import archives, byte_pairs, decontamination, filter_audit, licences, pseudonyms, repetition, sharding, simhash
 from decanter.llm import shared_passages as passages
 from decanter.llm.token_counts import count_tokens
 from decanter.llm.vocabulary import tokenizer_path
@@ -89,3 +89,8 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur elsewhere too."""
     return passages.shared_passages(_table(spark, tables_dir, "documents")).drop("spans")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters of the documents remove in each of their 120 orders, by source."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
