@@ -28,6 +28,9 @@ _FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 # The first field of a line, quotes still in place.
 _FIRST_FIELD_PATTERN = r'^((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
+# The second field, quotes still in place.
+_SECOND_FIELD_PATTERN = r'^(?:[^,"]++|"[^"]*+(?:"|$))*+,((?:[^,"]++|"[^"]*+(?:"|$))*+)'
+
 # One quoted span inside a raw field. Group 1 is the span's text; group 2 is
 # captured when another span starts right after the closing quote, which makes
 # the closing and opening quotes one escaped quote.
@@ -76,6 +79,20 @@ def first_field_unquoted(line: Column) -> Column:
     return unquote(F.regexp_extract(line, _FIRST_FIELD_PATTERN, 1))
 
 
+def second_field_unquoted(line: Column) -> Column:
+    """The line's second quote-aware field, empty if it has none; the rest isn't split."""
+    plain = F.substring_index(F.substring_index(line, ",", 2), ",", -1)
+    quoted = unquote(F.regexp_extract(line, _SECOND_FIELD_PATTERN, 1))
+    return F.when(line.contains('"'), quoted).when(line.contains(","), plain).otherwise("")
+
+
+def has_fields(line: Column, n: int) -> Column:
+    """Whether the line has at least ``n`` quote-aware fields, found without splitting it."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","), F.lit("")))
+    quoted = line.rlike(rf'^(?:(?:[^,"]++|"[^"]*+(?:"|$))*+,){{{n - 1}}}')
+    return F.when(line.contains('"'), quoted).otherwise(commas >= n - 1)
+
+
 def text_before_first_comma(line: Column) -> Column:
     """Everything before the first comma, or the whole line when it has none."""
     return F.substring_index(line, ",", 1)

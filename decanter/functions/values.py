@@ -106,6 +106,16 @@ def utc_date(moment: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
 
 
+def month_number(day: Column) -> Column:
+    """Months since year 0 of a date, so that months can be counted and compared."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_name(number: Column) -> Column:
+    """``yyyy-MM`` of a month number."""
+    return F.format_string("%04d-%02d", F.floor(number / 12).cast("int"), (number % 12 + 1).cast("int"))
+
+
 def year_month(text: Column) -> Column:
     """``yyyy-MM`` of a calendar date text, NULL when it is no date."""
     return F.date_format(calendar_date(text), "yyyy-MM")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decanter.functions import csv as csvf
 from decanter.functions import values as V
 from decanter.functions.text import words
 from decanter.operators.validate import summary_failure
-from decanter.sources.lines import CATEGORY_FIELDS, FULL_SALE_FIELDS
+from decanter.sources.lines import CATEGORY_FIELDS, FULL_SALE_FIELDS, is_header_by_prefix
 
 
 def usable_sales(sales: DataFrame) -> DataFrame:
@@ -16,6 +17,17 @@ def usable_sales(sales: DataFrame) -> DataFrame:
     return sales.where((F.col("n_fields") >= FULL_SALE_FIELDS) & V.has_month(F.col("sale_date")))
 
 
+def usable_invoices(lines: DataFrame) -> DataFrame:
+    """Distinct invoices of the raw lines that :func:`usable_sales` keeps, headers left out.
+
+    Only the first two fields are read and the commas counted, which costs far
+    less than splitting the lines. Joins use it to find what has no sale.
+    """
+    value = F.col("value")
+    usable = ~is_header_by_prefix(value) & csvf.has_fields(value, FULL_SALE_FIELDS) & V.has_month(csvf.second_field_unquoted(value))
+    return lines.where(usable).select(csvf.first_field_unquoted(value).alias("invoice")).distinct()
+
+
 def sale_facts(sales: DataFrame) -> DataFrame:
     """(line_id, invoice, month, city, sale_amount, location) of usable lines.
 

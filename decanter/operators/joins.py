@@ -5,7 +5,9 @@ rows from both sides" join here is written as a left outer join from the
 sales side plus an anti join for labels that match no sale. The left join
 can be split by adaptive skew handling when one invoice carries a large share
 of the lines, and the anti join probes the distinct sale invoices, which
-partial aggregation has already reduced.
+partial aggregation has already reduced. The caller can find those invoices in
+the raw lines (:func:`decanter.operators.facts.usable_invoices`), so that every
+line is split only once.
 """
 
 from __future__ import annotations
@@ -24,16 +26,17 @@ def sale_invoices(sales: DataFrame) -> DataFrame:
     return sales.select("invoice").distinct()
 
 
-def enrich(facts: DataFrame, labels: DataFrame) -> DataFrame:
+def enrich(facts: DataFrame, labels: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
     """Sale facts with the invoice's single label; labels without a sale kept.
 
     ``labels`` must hold at most one row per invoice (see
-    :func:`lowest_label_per_invoice`), so no sale line is repeated.
+    :func:`lowest_label_per_invoice`), so no sale line is repeated. ``invoices``
+    are the distinct invoices of ``facts``; without it they are read from there.
     """
     matched = facts.join(labels, "invoice", "left").select(
         "invoice", "month", "city", "sale_amount", "location", "label"
     )
-    orphans = labels.join(sale_invoices(facts), "invoice", "left_anti").select(
+    orphans = labels.join(sale_invoices(facts) if invoices is None else invoices, "invoice", "left_anti").select(
         "invoice",
         F.lit(None).cast("string").alias("month"),
         F.lit(None).cast("string").alias("city"),
@@ -44,16 +47,16 @@ def enrich(facts: DataFrame, labels: DataFrame) -> DataFrame:
     return matched.unionByName(orphans)
 
 
-def join_labels(sales: DataFrame, labels: DataFrame) -> DataFrame:
+def join_labels(sales: DataFrame, labels: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
     """Every (sale line, label line) pair with the same invoice, plus unmatched lines.
 
     ``sales`` has ``invoice`` and ``line_id``; ``labels`` has ``invoice``,
-    ``line_id`` and ``label``.
+    ``line_id`` and ``label``; ``invoices`` is as in :func:`enrich`.
     """
     s = sales.select("invoice", F.col("line_id").alias("sale_line_id"))
     lab = labels.select("invoice", F.col("line_id").alias("label_line_id"), "label")
     matched = s.join(lab, "invoice", "left")
-    unmatched = lab.join(sale_invoices(sales), "invoice", "left_anti").select(
+    unmatched = lab.join(sale_invoices(sales) if invoices is None else invoices, "invoice", "left_anti").select(
         "invoice", F.lit(None).cast("bigint").alias("sale_line_id"), "label_line_id", "label"
     )
     return matched.select("invoice", "sale_line_id", "label_line_id", "label").unionByName(unmatched)

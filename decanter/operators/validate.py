@@ -5,7 +5,7 @@ A line fails with the first of these reasons, checked in order:
 ``too_few_fields``  fewer than 23 quote-aware fields (blank lines included)
 ``short_date``      the sale date is shorter than two characters
 ``bad_amount``      the amount is not a plain decimal (``$12.00``, ``1,234.00``,
-                    ``N/A`` and empty text all fail)
+                    ``N/A`` and empty text all fail); any length will do
 ``bad_location``    the point text is neither empty nor a readable point
 
 The city and month summary needs the first three to hold; a malformed point
@@ -33,7 +33,7 @@ def summary_failure(n_fields: Column, sale_date: Column, sale_amount: Column) ->
     return (
         F.when(n_fields < FULL_SALE_FIELDS, F.lit("too_few_fields"))
         .when(~V.has_month(sale_date), F.lit("short_date"))
-        .when(V.exact_amount(sale_amount).isNull(), F.lit("bad_amount"))
+        .when(~V.is_plain_decimal(sale_amount), F.lit("bad_amount"))
     )
 
 

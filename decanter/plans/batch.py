@@ -159,7 +159,7 @@ def enriched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable sale lines with the labeller's lowest label per invoice, plus labels with no sale."""
     sale_rows = facts.sale_facts(parsed_sales(spark, tables_dir))
     labels = joins.lowest_label_per_invoice(feed_labels(spark, tables_dir))
-    return joins.enrich(sale_rows, labels)
+    return joins.enrich(sale_rows, labels, facts.usable_invoices(sale_line_table(spark, tables_dir)))
 
 
 def enriched_sales_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,10 +196,7 @@ def legacy_enriched_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city and month summary of the joined-line archive, as the archive was written."""
     archive = L.read_enriched(archive_line_table(spark, tables_dir))
     sales = archive.where((F.col("n_fields") >= 5) & V.is_plain_decimal(F.col("sale_amount")))
-    prepared = sales.withColumn("amount", V.exact_amount(F.col("sale_amount"))).where(
-        F.col("amount").isNotNull()
-    )
-    return agg.summarise(prepared)
+    return agg.summarise(sales.withColumn("amount", V.exact_amount(F.col("sale_amount"))))
 
 
 def cogroup_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +210,7 @@ def cogroup_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (sale line, label line) pair of an invoice, plus the unmatched lines of each side."""
     sales = facts.usable_sales(parsed_sales(spark, tables_dir))
-    return joins.join_labels(sales, feed_labels(spark, tables_dir))
+    return joins.join_labels(sales, feed_labels(spark, tables_dir), facts.usable_invoices(sale_line_table(spark, tables_dir)))
 
 
 def total_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +335,7 @@ def dated_valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     dated = sales.withColumns(
         {"year_month": V.year_month(F.col("sale_date")), "amount": V.exact_amount(F.col("sale_amount"))}
     )
-    return dated.where(F.col("year_month").isNotNull() & F.col("amount").isNotNull())
+    return dated.where(F.col("year_month").isNotNull())
 
 
 def family_counts_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def run_city_month_summary_external_labels(spark: SparkSession, tables_dir: str,
 def run_legacy_enriched_summary(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """Summary of the joined-line archive; reports the lines it could not use."""
     archive = L.read_enriched(batch.archive_line_table(spark, tables_dir))
-    usable = (F.col("n_fields") >= 5) & V.exact_amount(F.col("sale_amount")).isNotNull()
+    usable = (F.col("n_fields") >= 5) & V.is_plain_decimal(F.col("sale_amount"))
     tagged = archive.withColumn("_ok", F.coalesce(usable, F.lit(False)))
     path = _path(out_dir, "archive_lines")
     write_table(tagged, path)
@@ -159,15 +159,15 @@ def run_file_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
 def run_upsert_sales(spark: SparkSession, tables_dir: str, table_path: str) -> dict:
     """Merge the feed's full sale lines into the keyed table at ``table_path``."""
     candidates = batch.parsed_sales(spark, tables_dir).where(F.col("n_fields") >= L.FULL_SALE_FIELDS)
-    snap = upsert.merge_into(spark, table_path, candidates, "invoice", batch.SALE_PAYLOAD, "versions")
-    return {"snapshot": snap}
+    state = upsert.merge_into(spark, table_path, candidates, "invoice", batch.SALE_PAYLOAD, "versions")
+    return {"state": state}
 
 
 def run_merge_labels(spark: SparkSession, tables_dir: str, table_path: str) -> dict:
     """Merge the label feed into the keyed label table at ``table_path``."""
     labels = L.label_lines(batch.label_line_table(spark, tables_dir))
-    snap = upsert.merge_into(spark, table_path, labels, "invoice", batch.LABEL_PAYLOAD, "n_lines")
-    return {"snapshot": snap}
+    state = upsert.merge_into(spark, table_path, labels, "invoice", batch.LABEL_PAYLOAD, "n_lines")
+    return {"state": state}
 
 
 def run_label_classifier(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:

@@ -50,6 +50,31 @@ def write_joined_lines(df: DataFrame, path: str, *, mode: str = "errorifexists")
     df.select(tsv_line(df, trailing_tab=True, leave_out_missing=True).alias("value")).write.mode(mode).text(path)
 
 
+# Characters that would end a field or a line, and how they are written.
+ESCAPES = (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def escaped(text: Column) -> Column:
+    """Text that can stand in a tab-separated line: tabs, line ends and backslashes are written as ``\\t`` and so on."""
+    written = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for character, escape in ESCAPES:
+        written = F.replace(written, F.lit(character), F.lit(escape))
+    return written
+
+
+def unescaped(written: Column) -> Column:
+    """The text that :func:`escaped` was given."""
+
+    def restored(piece: Column) -> Column:
+        for character, escape in ESCAPES:
+            piece = F.replace(piece, F.lit(escape), F.lit(character))
+        return piece
+
+    # Between doubled backslashes, every backslash starts an escape.
+    pieces = F.transform(F.split(written, r"\\\\", -1), restored)
+    return F.when(written.contains("\\"), F.array_join(pieces, "\\")).otherwise(written)
+
+
 def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists", partition_by=None) -> None:
     """Write a typed table as Parquet."""
     writer = df.write.mode(mode)

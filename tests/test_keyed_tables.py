@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -48,19 +49,60 @@ def test_reapplying_a_batch_changes_nothing(spark, scratch_dir):
     assert spark_rows(final.select(*expected.columns)) == spark_rows(expected)
 
 
-def test_a_merge_that_died_can_be_run_again(spark, scratch_dir, monkeypatch):
-    folder = tables("sf0.001")
-    labels = label_lines(batch.label_line_table(spark, folder))
+def _labels(spark, *lines):
+    """Made-up label lines of (file_name, line_id, invoice, label), arriving in order of line_id."""
+    rows = [(file, line, dt.datetime(2024, 1, 1) + dt.timedelta(days=line), invoice, label) for file, line, invoice, label in lines]
+    return spark.createDataFrame(rows, "file_name string, line_id long, arrived_at timestamp, invoice string, label string")
+
+
+def _merge(spark, table, batch_of_lines, buckets=16):
+    return upsert.merge_into(spark, table, batch_of_lines, "invoice", batch.LABEL_PAYLOAD, "n_lines", buckets)
+
+
+@pytest.mark.parametrize("step", ["_commit", "latest_by_key"])
+def test_a_merge_that_died_can_be_run_again(spark, scratch_dir, monkeypatch, step):
+    labels = label_lines(batch.label_line_table(spark, tables("sf0.001")))
     table = os.path.join(scratch_dir, "labels_by_invoice")
 
     def die(*_):
-        raise RuntimeError("died before the snapshot was complete")
+        raise RuntimeError("died before the merge took effect")
 
     with monkeypatch.context() as patched:
-        patched.setattr(upsert, "_mark_done", die)
+        patched.setattr(upsert, step, die)
         with pytest.raises(RuntimeError):
-            upsert.merge_into(spark, table, labels, "invoice", batch.LABEL_PAYLOAD, "n_lines")
+            _merge(spark, table, labels)
     assert upsert.read_keyed_table(spark, table) is None
-    upsert.merge_into(spark, table, labels, "invoice", batch.LABEL_PAYLOAD, "n_lines")
-    expected = batch.merge_labels(spark, folder)
+    _merge(spark, table, labels)
+    expected = batch.merge_labels(spark, tables("sf0.001"))
     assert spark_rows(upsert.read_keyed_table(spark, table).select(*expected.columns)) == spark_rows(expected)
+
+
+def test_a_small_merge_rewrites_only_its_buckets(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "labels_by_invoice")
+    _merge(spark, table, _labels(spark, *[("first", i, f"i{i}", "Rum") for i in range(200)]))
+    _, before = upsert._current_state(spark, table)
+    _merge(spark, table, _labels(spark, ("second", 500, "i7", "Vodka"), ("second", 501, "i7", "Other")))
+    _, after = upsert._current_state(spark, table)
+    changed = [bucket for bucket in after["rows"] if after["rows"][bucket] != before["rows"].get(bucket)]
+    assert len(before["rows"]) == 16 and len(changed) == 1
+    rows = {row.invoice: (row.label, row.n_lines) for row in upsert.read_keyed_table(spark, table).collect()}
+    assert len(rows) == 200 and rows["i7"] == ("Other", 3) and rows["i8"] == ("Rum", 1)
+
+
+def test_one_of_two_merges_at_once_fails_and_can_follow(spark, scratch_dir, monkeypatch):
+    table = os.path.join(scratch_dir, "labels_by_invoice")
+    _merge(spark, table, _labels(spark, ("first", 1, "a", "Rum")))
+    mine, theirs = _labels(spark, ("mine", 2, "a", "Vodka")), _labels(spark, ("theirs", 3, "b", "Rico"))
+    commit = upsert._commit
+
+    def overtaken(*args):
+        monkeypatch.setattr(upsert, "_commit", commit)
+        _merge(spark, table, theirs)
+        commit(*args)
+
+    monkeypatch.setattr(upsert, "_commit", overtaken)
+    with pytest.raises(upsert.MergeConflict):
+        _merge(spark, table, mine)
+    assert {row.invoice: row.label for row in upsert.read_keyed_table(spark, table).collect()} == {"a": "Rum", "b": "Rico"}
+    assert _merge(spark, table, mine) == 3 == _merge(spark, table, mine)
+    assert {row.invoice: row.label for row in upsert.read_keyed_table(spark, table).collect()} == {"a": "Vodka", "b": "Rico"}

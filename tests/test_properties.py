@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from decanter.functions.csv import raw_fields, unquote
+from decanter.functions.csv import has_fields, raw_fields, second_field_unquoted, unquote
 from decanter.operators import aggregate as agg
 from decanter.operators import analytics, classify, facts, joins
 from decanter.plans import batch
@@ -34,6 +34,23 @@ def test_split_returns_the_written_fields(spark, records):
     assert got == {i: [text for text, _ in record] for i, record in enumerate(records)}
 
 
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet='ab ,",,"', max_size=14), min_size=1, max_size=60))
+def test_fields_found_without_splitting_equal_those_of_the_split(spark, lines):
+    value, fields = F.col("value"), raw_fields(F.col("value"))
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    second = F.coalesce(unquote(F.get(fields, F.lit(1))), F.lit(""))
+    checks = [has_fields(value, n) == (F.size(fields) >= n) for n in (1, 2, 3, 5)] + [second_field_unquoted(value) == second]
+    assert all(all(row) for row in df.select(*checks).collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_usable_invoices_are_those_of_the_parsed_lines(spark, scale):
+    folder = tables(scale)
+    parsed = joins.sale_invoices(facts.usable_sales(batch.parsed_sales(spark, folder)))
+    assert spark_rows(facts.usable_invoices(batch.sale_line_table(spark, folder))) == spark_rows(parsed)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_family_counts_sum_to_kept_lines(spark, scale):
     folder = tables(scale)
