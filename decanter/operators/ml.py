@@ -6,7 +6,7 @@
   letter groups of category names, trained on the outside labeller's labels
   with multinomial naive Bayes: one aggregation pass over the training rows,
   and wrong labels in the feed only dilute the counts of the right ones.
-* :func:`monthly_forecast` takes each city's mean month on a logarithmic scale.
+* :func:`monthly_forecast` takes each city's median month, months without sales included.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decanter.functions import values as V
 from decanter.functions.rules import LABELS
 from decanter.functions.text import WORD_PATTERN
 from decanter.session import checkpoint_root
@@ -80,6 +81,37 @@ def label_pipeline(num_features: int = 1 << 16) -> Pipeline:
     return Pipeline(stages=[words, letters, grams, both, tf, nb])
 
 
+def latest_pairs(sales: DataFrame, labels: DataFrame) -> DataFrame:
+    """(invoice, category_name, label) of invoices with a sale line and a known label, the latest of each."""
+
+    def latest(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy("invoice").agg(F.max_by(column, F.struct("arrived_at", "line_id")).alias(column))
+
+    return latest(sales, "category_name").join(latest(clean_labels(labels), "label"), "invoice")
+
+
+def held_out_predictions(pairs: DataFrame, fold: int = 5) -> DataFrame:
+    """(invoice, label, predicted) of the invoices whose CRC-32 is divisible by ``fold``.
+
+    The model learns from the other invoices only. Training rows and predictions are
+    distinct category names, so equal names get equal predictions.
+    """
+    held_out = F.crc32(F.col("invoice").cast("binary")) % fold == 0
+    checkpoint_root(pairs.sparkSession)
+    pairs = pairs.checkpoint()
+    training = pairs.where(~held_out).groupBy("category_name", "label").agg(F.count(F.lit(1)).alias("weight"))
+    model = train_label_model(training)
+    asked = pairs.where(held_out)
+    names = predict_labels(model, asked.select("category_name").distinct()).select("category_name", F.col("label").alias("predicted"))
+    return asked.join(names, "category_name").select("invoice", "label", "predicted")
+
+
+def accuracy(predictions: DataFrame) -> DataFrame:
+    """Share of right predictions per label, and over all of them where label is null."""
+    right = F.avg((F.col("label") == F.col("predicted")).cast("double"))
+    return predictions.rollup("label").agg(F.count(F.lit(1)).alias("n"), right.alias("accuracy"))
+
+
 @dataclass(frozen=True)
 class LabelModel:
     """A fitted feature-and-classifier pipeline and the label of each class index."""
@@ -109,15 +141,24 @@ def predict_labels(model: LabelModel, rows: DataFrame) -> DataFrame:
 def monthly_forecast(totals: DataFrame) -> DataFrame:
     """Each city's total for the month after the feed's last one, from (city, year_month, total).
 
-    The forecast is the mean of the city's months on a logarithmic scale that
-    also takes zero and negative totals (inverse hyperbolic sine). Monthly totals
-    are small in most months and very large in a few, and this mean isn't carried
-    away by those. It is the same for one month of history as for many.
+    The forecast is the median of the city's months since its first sale, and months
+    without a sale count as zero. It thus follows how often a city sells as well as
+    how much: a city that sells in fewer than half of its months gets zero, and the
+    few very large months don't carry the others away. The median also has the
+    smallest mean error that a single number can have over the months it is taken from.
     """
-    last = totals.agg(F.max("year_month").alias("last"))
-    following = F.date_format(F.add_months(F.to_date(F.concat("last", F.lit("-01"))), 1), "yyyy-MM")
-    total = F.col("total").cast("double")
-    cities = totals.groupBy("city").agg(
-        F.sinh(F.avg(F.asinh(total))).alias("forecast"), F.count(F.lit(1)).alias("n_months"), F.max_by(total, "year_month").alias("last_total")
+    checkpoint_root(totals.sparkSession)
+    month = V.month_number(F.to_date(F.concat("year_month", F.lit("-01"))))
+    known = totals.select("city", month.alias("month"), F.col("total").cast("double").alias("total")).checkpoint()
+    last = known.agg(F.max("month").alias("last"))  # one row
+    cities = known.groupBy("city").agg(
+        F.min("month").alias("first"), F.collect_list("total").alias("sold"), F.max_by("total", "month").alias("last_total")
+    )
+    n = F.col("last") - F.col("first") + 1
+    every = F.array_sort(F.concat(F.col("sold"), F.array_repeat(F.lit(0.0), (n - F.size("sold")).cast("int"))))
+    middle = (F.element_at("every", F.floor((n + 1) / 2).cast("int")) + F.element_at("every", F.floor((n + 2) / 2).cast("int"))) / 2
+    return (
+        cities.join(F.broadcast(last))
+        .withColumn("every", every)
+        .select("city", V.month_name(F.col("last") + 1).alias("forecast_month"), middle.alias("forecast"), n.cast("long").alias("n_months"), F.size("sold").cast("long").alias("n_months_sold"), "last_total")
     )
-    return cities.join(F.broadcast(last)).select("city", following.alias("forecast_month"), "forecast", "n_months", "last_total")

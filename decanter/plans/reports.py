@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.functions import values as V
-from decanter.operators import amounts, history, stores
+from decanter.operators import amounts, history, ml, stores
 from decanter.plans import batch
 from decanter.sources import lines as L
 
@@ -48,3 +48,9 @@ def amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale lines whose amount isn't unit price times bottles."""
     sales = fields_of_sales(spark, tables_dir, PRICE_FIELDS)
     return amounts.amount_mismatches(sales.where(F.col("n_fields") >= L.FULL_SALE_FIELDS))
+
+
+def label_classifier_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the label model predicts for a fifth of the labelled invoices, which it never saw."""
+    sales = batch.parsed_sales(spark, tables_dir).where(F.col("n_fields") >= L.FULL_SALE_FIELDS)
+    return ml.held_out_predictions(ml.latest_pairs(sales, batch.feed_labels(spark, tables_dir)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decanter.plans.batch_sql import _DATED_CTE, _PLAIN, _SALES_CTE, _field, _known, _lat, _lon
+from decanter.plans.batch_sql import _DATED_CTE, _PLAIN, _SALES_CTE, _calendar_date, _field, _known, _lat, _lon
 
 MONTH_TOTALS_AS_KNOWN = f"""WITH {_DATED_CTE},
 versions AS (SELECT *, CAST(date_trunc('month', arrived_at) AS DATE) AS known FROM dated),
@@ -20,8 +20,7 @@ SELECT m.year_month AS sale_month, strftime(m.month, '%Y-%m') AS known_month, co
 FROM months m LEFT JOIN in_force f ON m.year_month = f.year_month AND m.month = f.month GROUP BY m.year_month, m.month
 """
 
-_DAY = """CASE WHEN regexp_full_match(sale_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(sale_date, '%m/%d/%Y') AS DATE)
-     WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(sale_date AS DATE) END"""
+_DAY = _calendar_date("sale_date")
 
 CATEGORY_AFFINITY = f"""WITH {_SALES_CTE},
 held AS (

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from decanter.functions import values as V
 from decanter.operators import aggregate as agg
-from decanter.operators import classify, facts, headers, joins, upsert, validate
-from decanter.plans import batch
+from decanter.operators import classify, facts, headers, joins, ml, upsert, validate
+from decanter.plans import batch, reports
 from decanter.sources import lines as L
 from decanter.sources.sinks import write_joined_lines, write_table, write_tsv
 
@@ -175,7 +175,25 @@ def run_label_classifier(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return {}
 
 
+def run_label_holdout(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
+    """Write the held-out predictions; report the accuracy over all and per label."""
+    path = _path(out_dir, "held_out_labels")
+    write_table(reports.label_classifier_holdout(spark, tables_dir), path)
+    rows = ml.accuracy(spark.read.parquet(path)).collect()
+    return {"accuracy": {row.label or "all": round(row.accuracy, 4) for row in rows}}
+
+
+def _run_report(name: str):
+    def run(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
+        write_table(getattr(reports, name)(spark, tables_dir), _path(out_dir, name))
+        return {}
+
+    return run
+
+
 RUNS = {
+    **{name: _run_report(name) for name in ("month_totals_as_known", "category_affinity", "store_directory", "amount_mismatches")},
+    "label_classifier_holdout": run_label_holdout,
     "family_counts": run_family_counts,
     "family_counts_quote_blind": lambda s, t, o: run_family_counts(s, t, o, quote_aware=False),
     "word_counts": run_word_counts,

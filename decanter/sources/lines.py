@@ -63,7 +63,7 @@ def materialize(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Load delivered text files as a line table.
 
     ``file_name`` is the file's path and ``arrived_at`` its modification time.
@@ -80,7 +80,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def store_text_lines(spark: SparkSession, path: str, table_path: str) -> None:
+def store_text_lines(spark: SparkSession, path: str | list[str], table_path: str) -> None:
     """Store delivered text files as a line table whose row groups spread over many tasks."""
     read_text_lines(spark, path).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(table_path)
 

@@ -85,19 +85,30 @@ def test_label_cleaning_keeps_known_names_only(spark):
     assert got == {"a": "Rum", "b": "Rum", "e": "Other"}
 
 
-def test_forecast_beats_the_median_month_and_last_year(spark):
-    totals = batch.monthly_totals_by_city(spark, tables("sf0.1")).withColumn("total", F.col("total").cast("double")).toPandas()
-    last = totals["year_month"].max()
-    before, actual = totals[totals["year_month"] < last], totals[totals["year_month"] == last].set_index("city")["total"]
-    forecast = ml.monthly_forecast(spark.createDataFrame(before)).toPandas().set_index("city")
-    assert set(forecast["forecast_month"]) == {last} and len(forecast) == before["city"].nunique()
-    year_ago = before[before["year_month"] == f"{int(last[:4]) - 1}{last[4:]}"].set_index("city")["total"]
-    rivals = [before.groupby("city")["total"].median(), year_ago]
-
-    def error(guess):
-        return (guess - actual).abs().median()
-
-    assert error(forecast["forecast"]) < min(map(error, rivals))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_zero_and_last_year_over_all_cities(spark, scale):
+    totals = batch.monthly_totals_by_city(spark, tables(scale)).withColumn("total", F.col("total").cast("double")).toPandas()
+    for last in sorted(totals["year_month"].unique())[-3:]:
+        before = totals[totals["year_month"] < last]
+        forecast = ml.monthly_forecast(spark.createDataFrame(before)).toPandas().set_index("city")["forecast"]
+        assert len(forecast) == before["city"].nunique()
+
+        def total_of(month):
+            return totals[totals["year_month"] == month].set_index("city")["total"].reindex(forecast.index).fillna(0)
+
+        # Cities that sold nothing count with zero.
+        actual, year_ago = total_of(last), total_of(f"{int(last[:4]) - 1}{last[4:]}")
+        assert (forecast - actual).abs().mean() < min(actual.abs().mean(), (year_ago - actual).abs().mean())
+
+
+def test_forecast_counts_months_without_sales(spark):
+    rows = [("often", f"2024-{m:02d}", 10.0 * m) for m in (1, 2, 4, 5)] + [("seldom", "2024-01", 99.0), ("new", "2024-05", 7.0)]
+    got = ml.monthly_forecast(spark.createDataFrame(rows, "city string, year_month string, total double")).collect()
+    assert {(r.city, r.forecast_month, r.forecast, r.n_months, r.n_months_sold) for r in got} == {
+        ("often", "2024-06", 20.0, 5, 4),
+        ("seldom", "2024-06", 0.0, 5, 1),
+        ("new", "2024-06", 7.0, 1, 1),
+    }
 
 
 def test_label_model_on_held_out_invoices(spark):
