@@ -15,6 +15,7 @@ their pseudonyms, so the rest of the text stays as it is.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,11 @@ def _number(digest: Column, start: Column, length: int) -> Column:
     return F.conv(F.substr(digest, start, F.lit(length)), 16, 10).cast("long")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is read."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _feistel(left: Column, right: Column, mix: Callable[[Column, Column, Column], Column], join: Callable[[Column, Column], Column]) -> Column:
     """Even rounds change the left half by the right one, odd rounds the other way."""
 
@@ -71,7 +77,7 @@ def _feistel(left: Column, right: Column, mix: Callable[[Column, Column, Column]
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda state: join(state["left"], state["right"]))
 
 
-def permuted_pair(left: Column, right: Column, side: int, key: str, kind: str, join: Callable[[Column, Column], Column]) -> Column:
+def permuted_pair(left: Column, right: Column, side: int, key: Column | str, kind: str, join: Callable[[Column, Column], Column]) -> Column:
     """Permutes two numbers below ``side`` as one value, and joins the results."""
 
     def mix(changing: Column, steady: Column, number: Column) -> Column:
@@ -81,7 +87,7 @@ def permuted_pair(left: Column, right: Column, side: int, key: str, kind: str, j
     return _feistel(left.cast("long"), right.cast("long"), mix, join)
 
 
-def permuted_text(value: Column, alphabets: tuple[str, ...], key: str, kind: str) -> Column:
+def permuted_text(value: Column, alphabets: tuple[str, ...], key: Column | str, kind: str) -> Column:
     """Permutes a text's characters; each stays in its alphabet, and others stay as they are."""
     half = F.floor(F.length(value) / 2).cast("int")
 
@@ -95,8 +101,7 @@ def permuted_text(value: Column, alphabets: tuple[str, ...], key: str, kind: str
 
     def mix(changing: Column, steady: Column, number: Column) -> Column:
         digest = _digest(key, kind, number.cast("string"), steady)
-        letters = F.transform(F.split(changing, ""), lambda c, i: shifted(c, _number(digest, i % 32 * 2 + 1, 2)))
-        return F.array_join(letters, "")
+        return _bound(digest, lambda digest: F.array_join(F.transform(F.split(changing, ""), lambda c, i: shifted(c, _number(digest, i % 32 * 2 + 1, 2))), ""))
 
     return _feistel(F.substr(value, F.lit(1), half), F.substr(value, half + 1), mix, lambda left, right: F.concat(left, right))
 
@@ -127,32 +132,50 @@ def _is_card(value: Column) -> Column:
     return check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1))
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column | str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     new = permuted_text(F.substr(digits, F.lit(1), F.length(digits) - 1), (DIGITS,), key, "card")
-    return _laid_out(value, F.concat(new, check_digit(new)))
+    return _bound(_bound(new, lambda new: F.concat(new, check_digit(new))), lambda digits: _laid_out(value, digits))
 
 
-def _cards_in_fours(value: Column, key: str) -> Column:
+def _cards_in_fours(value: Column, key: Column | str) -> Column:
     """Replaces the cards in a run of four-digit groups; the last group may be shorter.
 
-    A card has four groups, or else takes all the rest with the short last one.
+    A card has four groups, or else takes all the rest with the short last one. Cards
+    are found from left to right and don't overlap. Each group gets a letter: ``4`` or
+    ``5`` where a card of so many groups starts, ``-`` within it and ``.`` elsewhere.
+    The time needed grows with the number of groups only.
     """
 
-    def step(state: Column, group: Column) -> Column:
-        start = group * 5 + 1
-        four, rest = F.substr(value, start, F.lit(19)), F.substr(value, start)
-        found = F.when((F.length(four) == 19) & _is_card(four), four).when(F.length(rest).between(21, 23) & _is_card(rest), rest)
+    def joined(groups: Column, at: Column, n: int) -> Column:
+        return F.concat(*[F.get(groups, at + i) for i in range(n)])
+
+    def size_of_card(groups: Column, at: Column) -> Column:
+        four, five = joined(groups, at, 4), joined(groups, at, 5)
+        last = (at + 5 == F.size(groups)) & F.length(five).between(17, 19)
+        return F.when((F.length(four) == 16) & _is_card(four), 4).when(last & _is_card(five), 5).otherwise(0)
+
+    def step(state: Column, size: Column) -> Column:
+        taken = (size > 0) & (state["at"] >= F.length(state["letters"]))
+        letters = F.concat(F.rpad(state["letters"], state["at"], "."), F.when(size == 4, "4---").otherwise("5----"))
+        return F.struct((state["at"] + 1).alias("at"), F.when(taken, letters).otherwise(state["letters"]).alias("letters"))
+
+    def letters_of(groups: Column) -> Column:
+        sizes = F.transform(F.sequence(F.lit(0), F.size(groups) - 1), lambda at: size_of_card(groups, at))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("letters"))
+        return F.aggregate(sizes, start, step, lambda state: F.split(F.rpad(state["letters"], F.size(groups), "."), ""))
 
-        def added(card: Column) -> Column:
-            size = F.coalesce(F.length(card), F.lit(4))
-            new = F.coalesce(_card(card, key), F.substr(value, start, F.lit(4)))
-            return F.struct(F.concat(state["text"], new, F.substr(value, start + size, F.lit(1))).alias("text"), (start + size + 1).alias("next"))
+    def written(parts: Column, letters: Column) -> Column:
+        def part_or_card(part: Column, at: Column) -> Column:
+            letter = F.get(letters, at)
+            return F.when(letter == ".", part).when(letter == "4", _card(joined(parts, at, 4), key)).when(letter == "5", _card(joined(parts, at, 5), key)).otherwise("")
 
-        return F.when(start < state["next"], state).otherwise(F.get(F.transform(F.array(found), added), F.lit(0)))
+        return F.array_join(F.transform(parts, part_or_card), "")
 
-    groups = F.sequence(F.lit(0), F.floor((F.length(value) - 1) / 5).cast("int"))
-    return F.aggregate(groups, F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), step, lambda state: state["text"])
+    # Each group with the mark after it.
+    marks = F.concat(F.regexp_extract_all(value, F.lit("[ -]"), F.lit(0)), F.array(F.lit("")))
+    marked = F.zip_with(F.split(value, "[ -]"), marks, lambda group, mark: F.concat(group, mark))
+    return _bound(_bound(F.split(value, "[ -]"), letters_of), lambda letters: _bound(marked, lambda parts: written(parts, letters)))
 
 
 def _cased_like(value: Column, new: Column) -> Column:
@@ -160,7 +183,7 @@ def _cased_like(value: Column, new: Column) -> Column:
     return F.array_join(F.zip_with(F.split(value, ""), F.split(new, ""), lambda old, letter: F.when(old.rlike("[A-Z]"), F.upper(letter)).otherwise(letter)), "")
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column | str) -> Column:
     """The pseudonym of one found value; a value that isn't valid stays as it is."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     # Area codes in use start with 2 to 9, so 0 and 1 stay apart from them.
@@ -192,9 +215,11 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     """``docs`` with the values in ``text_column`` replaced; all other columns stay.
 
     A null text stays null. Repeated rows stay, each changed alike; an empty
-    table gives an empty result.
+    table gives an empty result. The key is joined as a table of one row, since
+    query plans and event logs would show a literal.
     """
-    text = F.col(text_column)
-    changed = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))
+    text, secret = F.col(text_column), f"key {uuid.uuid4().hex}"
+    keyed = docs.join(F.broadcast(docs.sparkSession.createDataFrame([(key,)], f"`{secret}` string")))
+    changed = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, F.col(secret)))
     parts = F.zip_with(F.split(text, ANY, -1), changed, lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
-    return docs.withColumn(text_column, F.when(text.rlike(ANY), F.array_join(parts, "")).otherwise(text))
+    return keyed.withColumn(text_column, F.when(text.rlike(ANY), F.array_join(parts, "")).otherwise(text)).drop(secret)

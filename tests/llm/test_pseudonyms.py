@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -85,3 +86,30 @@ def test_every_date_has_its_own_pseudonym(spark):
 def test_phone_numbers_stay_apart(spark):
     numbers = spark.range(20_000).select(F.format_string("555-234-%04d", F.col("id") % 10_000).alias("n"), pseudonym(F.format_string("555-234-%04d", F.col("id") % 10_000), "key").alias("p"))
     assert numbers.select("p").distinct().count() == numbers.distinct().count() == 10_000
+
+
+def test_the_key_is_not_in_the_plan(spark, capsys):
+    changed = pseudonymise(spark.createDataFrame([(1, "4111 1111 1111 1111")], "doc_id long, text string"), "a made-up key")
+    changed.collect()
+    changed.explain("extended")
+    assert "made-up" not in capsys.readouterr().out
+    assert "made-up" not in changed._jdf.queryExecution().toString()
+
+
+def test_long_rows_of_numbers(spark):
+    """Cards are found from left to right in any number of groups of four digits."""
+    rng = random.Random(6)
+    rows = []
+    for n, last in ((9, ""), (40, " 123"), (60_000, "-7")):
+        groups = [f"{rng.randint(0, 9999):04d}" for _ in range(n)]
+        rows.append("".join(g + rng.choice(" -") for g in groups)[:-1] + last)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    for old, new in zip(rows, (r.text for r in pseudonymise(docs, "key").orderBy("doc_id").collect())):
+        assert re.sub(r"\d", "0", old) == re.sub(r"\d", "0", new)
+        groups, at = re.split("[ -]", old), 0
+        before, after = re.split("[ -]", old), re.split("[ -]", new)
+        while at < len(groups):
+            size = next((n for n in (4, 5) if at + n <= len(groups) and luhn("".join(groups[at : at + n])) and (len(groups[at + n - 1]) == 4 if n == 4 else at + n == len(groups) and len(groups[-1]) < 4)), 0)
+            assert size == 0 or before[at : at + size] != after[at : at + size] and luhn("".join(after[at : at + size]))
+            assert size or before[at] == after[at]
+            at += size or 1
