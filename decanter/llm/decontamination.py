@@ -18,14 +18,14 @@ Documents aren't shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ITEMS_PER_PART = 100_000
@@ -44,10 +44,19 @@ K1, B = 1.2, 0.75
 
 _WORD = regex.compile(r"[\p{L}\p{N}]+")
 
+# Scripts that are written without spaces between words.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_HOLDS_UNSPACED = regex.compile(f"[{_UNSPACED}]")
+_WORD_OR_CHARACTER = regex.compile(rf"[{_UNSPACED}]|(?:(?![{_UNSPACED}])[\p{{L}}\p{{N}}])+")
+
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words and numbers; marks between them don't count."""
-    return _WORD.findall((text or "").lower())
+    """Lower-case words and numbers; marks between them don't count.
+
+    In scripts without spaces between words, every character counts as a word.
+    """
+    text = (text or "").lower()
+    return (_WORD_OR_CHARACTER if _HOLDS_UNSPACED.search(text) else _WORD).findall(text)
 
 
 class ItemIndex:
@@ -132,45 +141,82 @@ def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def overlaps(item: list[str], passage: list[str]) -> tuple[float, float]:
-    """Shares of the question's and of the answer's words that lie in sequences shared with the passage."""
-    there = {tuple(passage[i : i + SHINGLE_WORDS]) for i in range(len(passage) - SHINGLE_WORDS + 1)}
+    """Shares of the question's and of the answer's words that lie in sequences shared with the passage.
+
+    An item that is shorter than a sequence counts as one sequence.
+    """
+    size = min(SHINGLE_WORDS, len(item))
+    there = {tuple(passage[i : i + size]) for i in range(len(passage) - size + 1)}
     shared = np.zeros(len(item), bool)
-    for i in range(len(item) - SHINGLE_WORDS + 1):
-        if tuple(item[i : i + SHINGLE_WORDS]) in there:
-            shared[i : i + SHINGLE_WORDS] = True
+    for i in range(len(item) - size + 1):
+        if tuple(item[i : i + size]) in there:
+            shared[i : i + size] = True
     cut = len(item) - max(1, len(item) // 4)
-    return float(shared[:cut].mean()), float(shared[cut:].mean())
+    return float(shared[:cut].mean()) if cut else 1.0, float(shared[cut:].mean())
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    item_column: str = "item_id",
+    item_text_column: str = "text",
+    least_words: int = 1,
 ) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap) for each item found in a document.
 
-    Documents without any item have no row, and neither have null texts. Items
-    of fewer than five words can't be told from ordinary language and are left
-    out. Repeated documents and items each give their own rows; an empty table
+    Documents without any item have no row, and neither have null texts. An item
+    of fewer than five words is found where all its words follow each other. That
+    is true of much ordinary text if it has one or two words, so benchmarks with such
+    items may need a higher ``least_words``. Items without a word are left out. Repeated documents and items each give their own rows; an empty table
     on either side gives an empty result.
     """
-    spark = docs.sparkSession
     id_type, item_type = docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id {item_type}, score double, question_overlap double, answer_overlap double"
+    items = benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    found = [_search(rows, index, schema) for index in item_indexes(items, least_words)]
+    return reduce(DataFrame.unionByName, found, docs.sparkSession.createDataFrame([], schema))
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", least_words: int = 1) -> DataFrame:
+    """The rows of ``docs`` that hold no item of ``benchmark`` (item_id, text), with all their columns.
+
+    Finds what :func:`benchmark_matches` finds, but judges each row where it is:
+    nothing is shuffled, the documents are read once, and null or repeated ids do no harm.
+    """
+    for index in item_indexes(benchmark.select("item_id", "text"), least_words):
+        docs = docs.where(~_holds_item(docs, index)(F.col(text_column)))
+    return docs
+
+
+def _holds_item(docs: DataFrame, index: ItemIndex) -> Callable[[Column], Column]:
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def holds(texts: pd.Series) -> pd.Series:
+        return pd.Series([next(shared.value.matches(words_of(text)), None) is not None for text in texts], dtype=bool)
+
+    return F.pandas_udf(holds, "boolean")
+
+
+def item_indexes(items: DataFrame, least_words: int = 1) -> Iterator[ItemIndex]:
+    """Indexes of at most about :data:`ITEMS_PER_PART` items each, from (item_id, text)."""
 
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
         return texts.map(words_of)
 
-    items = benchmark.select(F.col(item_column).alias("item_id"), split(item_text_column).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
+    items = items.select("item_id", split("text").alias("words")).where(F.size("words") >= max(1, least_words))
     total, mean_words = items.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
     frequency = items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     parts = -(-total // ITEMS_PER_PART)
-    found = [spark.createDataFrame([], schema)]
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(parts)) == part)
         words = own.select(F.explode("words").alias("word")).distinct()
-        index = ItemIndex([(r.item_id, r.words) for r in own.collect()], {r.word: r["count"] for r in frequency.join(words, "word", "left_semi").collect()}, total, mean_words)
-        found.append(_search(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), index, schema))
-    return reduce(DataFrame.unionByName, found)
+        counts = {r.word: r["count"] for r in frequency.join(words, "word", "left_semi").collect()}
+        if found := [(r.item_id, r.words) for r in own.collect()]:
+            yield ItemIndex(found, counts, total, mean_words)
 
 
 def _search(docs: DataFrame, index: ItemIndex, schema: str) -> DataFrame:

@@ -13,6 +13,7 @@ repeat crosses from one document to another.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -133,15 +134,43 @@ def measure(texts: list[str | None]) -> pd.DataFrame:
     )
 
 
+def _groups(texts: pd.Series) -> np.ndarray:
+    """Numbers the texts by groups that are measured together."""
+    # A word and its space take two characters at least, and about six in prose.
+    return (texts.str.len().fillna(0).cumsum() // (6 * WORDS_AT_ONCE)).to_numpy()
+
+
+def _measured(texts: pd.Series) -> pd.DataFrame:
+    parts = [measure(some.tolist()) for _, some in texts.groupby(_groups(texts))]
+    return pd.concat(parts, ignore_index=True) if parts else measure([])
+
+
 def _batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
-        # A word and its space take two characters at least, and about six in prose.
-        group = (part["text"].str.len().fillna(0).cumsum() // (6 * WORDS_AT_ONCE)).to_numpy()
-        for _, rows in part.groupby(group):
+        for _, rows in part.groupby(_groups(part["text"])):
             found = measure(rows["text"].tolist())
             yield pd.concat([rows[["doc_id", "word_chars", "n_symbols"]].reset_index(drop=True), found], axis=1)
 
 
+def _verdicts(max_covered: float, max_repeat: int, source: str = "") -> tuple[Column, Column]:
+    """Whether a row fails the base rules, and whether it repeats itself too much."""
+    n_words, n_repeat_words, covered_words, longest = (F.col(source + name) for name in ("n_words", "n_repeat_words", "covered_words", "longest_repeat"))
+    failed = (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_WINDOW_PERCENT * n_words)
+    return failed, (covered_words > max_covered * n_words) | (longest > max_repeat)
+
+
+def passing(docs: DataFrame, text_column: str = "text", max_covered: float = MAX_COVERED, max_repeat: int = MAX_REPEAT) -> DataFrame:
+    """The rows that :func:`judge` keeps, with all their columns.
+
+    Each row is judged where it is, so nothing is shuffled, and null or repeated ids
+    do no harm.
+    """
+    name = f"counts {uuid.uuid4().hex}"
+    counts = F.pandas_udf(_measured, "n_words long, n_dup_lines long, n_repeat_words long, covered_words long, longest_repeat long")
+    failed, repetitive = _verdicts(max_covered, max_repeat, f"`{name}`.")
+    return docs.withColumn(name, counts(F.coalesce(F.col(text_column), F.lit("")))).where(~failed & ~repetitive).drop(name)
+
+
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_covered: float = MAX_COVERED, max_repeat: int = MAX_REPEAT) -> DataFrame:
     """Counts and the verdict ``kept`` for every row.
 
@@ -163,8 +192,7 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     )
     counts = "word_chars long, n_symbols long, n_words long, n_dup_lines long, n_repeat_words long, covered_words long, longest_repeat long"
     measured = rows.mapInPandas(_batches, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {counts}")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_WINDOW_PERCENT * F.col("n_words"))
-    repetitive = (F.col("covered_words") > max_covered * F.col("n_words")) | (F.col("longest_repeat") > max_repeat)
+    failed, repetitive = _verdicts(max_covered, max_repeat)
     return measured.select(
         "doc_id",
         "n_words",

@@ -38,12 +38,12 @@ def test_search_finds_all_items_above_the_threshold():
 def test_table(spark):
     rng = random.Random(9)
     items = made_items(rng)
-    benchmark = spark.createDataFrame([(i, " ".join(w), "x") for i, w in items] + [(90, None, "x"), (91, "the of", "x")], "item_id int, text string, doc_id string")
+    benchmark = spark.createDataFrame([(i, " ".join(w), "x") for i, w in items] + [(90, None, "x"), (91, "zz yy", "x")], "item_id int, text string, doc_id string")
 
     def filler(n):
         return " ".join(rng.choice(items)[1][0] + rng.choice(["", "x"]) for _ in range(n))
 
-    rows, expected = [(0, None), (1, ""), (2, "the of"), (3, filler(5000))], set()
+    rows, expected = [(0, None), (1, ""), (2, "ZZ yy!"), (3, filler(5000))], {(2, 91)}
     for i, words in items:
         changed = list(words)
         if len(words) > 24:
@@ -55,3 +55,13 @@ def test_table(spark):
     got = d.benchmark_matches(docs, benchmark)
     assert {(r.doc_id, r.item_id) for r in got.collect()} == expected
     assert d.benchmark_matches(docs, benchmark.limit(0)).count() == d.benchmark_matches(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_and_unspaced_items(spark):
+    # Made up for the test: "What is the highest mountain in the world?" in Chinese, and a Thai greeting.
+    items = {1: "世界上最高的山是什么?", 2: "สวัสดีชาวโลก", 3: "capital of France", 4: "…"}
+    texts = {10: "问题:世界上最高的山是什么?答案在下面。", 11: "世界上有很多山。", 12: "เขาพูดว่า สวัสดีชาวโลก", 13: "The CAPITAL of France is old.", 14: "France of capital"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id int, text string")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in d.benchmark_matches(docs, benchmark).collect()} == {(10, 1), (12, 2), (13, 3)}
+    assert {r.item_id for r in d.benchmark_matches(docs, benchmark, least_words=5).collect()} == {1, 2}
