@@ -31,6 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decanter.llm.sampling import lowest_hashes
 from decanter.session import checkpoint_root
 
 # Payload bytes of a shard, and the number of shards beyond which shards grow instead.
@@ -174,9 +175,9 @@ def write_archives(
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest"))
     keys = rows.select("page_id", "digest", F.octet_length("payload").alias("size")).checkpoint()
-    total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    total, count = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("page_id")).first()
     shards = int(min(MAX_SHARDS, max(1, -(-total // shard_bytes))))
-    drawn = keys.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(shards * SAMPLES_PER_SHARD).dropna().collect()
+    drawn = lowest_hashes(keys.select("page_id").dropna(), "page_id", shards * SAMPLES_PER_SHARD, count).collect()
     sample = sorted(r.page_id for r in drawn)
     cuts = np.array(sample[SAMPLES_PER_SHARD::SAMPLES_PER_SHARD])
 

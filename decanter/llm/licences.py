@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from decanter.llm.sampling import lowest_hashes
 from decanter.session import checkpoint_root
 
 UNKNOWN = "unknown"
@@ -149,7 +150,7 @@ def training_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFram
 
     kept = copies.withColumn("words", F.filter(words_of(F.col("text")), keep))
     notices = kept.select(terms_of(F.col("words")).alias("terms"), "family", F.lit(False).alias("held_out"))
-    drawn = docs.orderBy(F.xxhash64(F.col(id_column).cast("string"))).limit(SAMPLE_DOCUMENTS)
+    drawn = lowest_hashes(docs, id_column, SAMPLE_DOCUMENTS)
     spoken = F.lower("text").rlike("licen[sc]")
     ordinary = paragraphs(drawn, id_column, text_column).where(~spoken & ~repeats_notice()).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_PARAGRAPHS)
     return notices.unionByName(ordinary.select("terms", F.lit(UNKNOWN).alias("family"), (F.pmod(F.hash("text"), F.lit(4)) == 0).alias("held_out")))

@@ -2,8 +2,8 @@
 
 Rows are ordered by a hash of their text, then by id. A sample of keys weighted
 by size is drawn: each row gets an exponential waiting time from a hash of its
-key, divided by its weight, and the shortest times win, so the sample is the
-same on every run. Its quantiles cut the order into many more ranges than
+key, divided by its weight, and times below a limit win, so the sample is the
+same on every run and its size doesn't grow with the table. Its quantiles cut the order into many more ranges than
 shards. Ranges that turn out overfull are sampled and cut again. The measured
 ranges are packed into shards, largest first into the emptiest shard.
 
@@ -42,8 +42,9 @@ def _key(text_hash: int, row_id: object) -> tuple:
 def splitters(rows: DataFrame, ranges: int) -> list[tuple]:
     """Keys that cut ``rows`` into about ``ranges`` parts of equal weight."""
     uniform = (F.shiftrightunsigned(F.xxhash64("text_hash", "doc_id", F.lit("sample")), 11) + F.lit(1)) / F.lit(float(1 << 53))
-    waiting = (-F.log(uniform) / F.col("weight")).alias("waiting")
-    drawn = rows.select("text_hash", "doc_id", waiting).orderBy("waiting", "text_hash", "doc_id").limit(ranges * SAMPLES_PER_RANGE)
+    # The times below this limit are expected to be as many as wanted, however many rows there are.
+    weight = rows.agg(F.sum("weight")).first()[0] or 1
+    drawn = rows.where(-F.log(uniform) / F.col("weight") < ranges * SAMPLES_PER_RANGE / weight).select("text_hash", "doc_id")
     sample = sorted(_key(r.text_hash, r.doc_id) for r in drawn.collect())
     step = max(1, -(-len(sample) // ranges))
     cuts = sample[step::step]

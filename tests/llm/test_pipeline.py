@@ -28,3 +28,17 @@ def test_run(spark, scratch_dir):
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     assert all(library.decode(got[i]) == t for i, t in enumerate(clean))
     assert library.decode(got[11]).startswith(texts[11][:-17]) and "743) 555-3824" not in library.decode(got[11])
+
+
+def test_odd_tables(spark, scratch_dir):
+    """Null and repeated ids, a very long text, an added column and an empty table."""
+    rng = random.Random(12)
+    texts = [" ".join(f"{rng.choice('abcdefgh')}{rng.randint(0, 999)}" for _ in range(n)) for n in (80, 90, 100, 120_000)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[2]), (8, None), (None, "")]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, row string"
+    spark.createDataFrame([(5, "an item of five words", "x")], "item_id long, text string, row string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for name, made in (("odd", rows), ("empty", [])):
+        folder = f"{scratch_dir}/{name}"
+        spark.createDataFrame([(*row, None, None, None, "kept") for row in made], schema).write.parquet(f"{folder}/documents.parquet")
+        spark.read.parquet(f"{scratch_dir}/benchmark.parquet").write.parquet(f"{folder}/benchmark.parquet")
+        assert sorted((r.doc_id or 0) for r in run(spark, folder).collect()) == ([0, 0, 7, 7] if made else [])
