@@ -4,9 +4,9 @@ Each stage applies one operator to what the stage before it kept, and its result
 is written before the next one starts. ``docs`` has the columns of documents;
 all stages but the last return these same columns.
 
-A document is addressed by its doc_id: rows that repeat an id stay or go
-together, and rows with a null id go in the first stage. Null and empty texts
-fail the quality rules. An empty table passes through all stages.
+Every row is judged by its own text, so null and repeated ids do no harm. Of rows
+with equal or nearly equal texts one stays. Null and empty texts fail the quality
+rules. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -21,22 +21,25 @@ from decanter.llm.queries import EXAMPLE_KEY
 from decanter.llm.vocabulary import tokenizer_path
 from decanter.session import checkpoint_root
 
+# Numbers the rows of a stage; no column of a table is called so.
+ROW = "row number within the stage"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that pass the repetition rules."""
-    return docs.join(repetition.judge(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return repetition.passing(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group, that of the lowest id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
+    """Keeps one document of each near-duplicate group, the first in the stored table."""
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    groups = simhash.near_duplicates(numbered, ROW)
+    return numbered.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that contain no item of the benchmark."""
-    found = decontamination.benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    return decontamination.without_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
