@@ -19,8 +19,12 @@ closest text to the left of the anchor, which finds all repeated strings without
 comparing all pairs.
 
 Crowded anchors. A passage that many documents share can have very many
-surroundings. Their strings are counted one by one by a 128-bit digest instead,
-which spreads an anchor over all tasks and finds the same repeats.
+surroundings. There, neighbouring strings are decided together, by 128-bit digests
+that spread an anchor over all tasks: if the text that covers them all occurs twice,
+all of them are repeated, and if the text that they have in common occurs once, none
+is. Only where neither holds are they split into fewer strings, down to single ones.
+So a piece needs a few dozen rows instead of one for each of its strings, and the
+repeats found are the same.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ import hashlib
 import uuid
 from bisect import bisect, insort
 from collections.abc import Iterator
-from functools import cmp_to_key
+from functools import cmp_to_key, reduce
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -44,8 +49,11 @@ ANCHOR_BYTES = 32
 # Pieces with one anchor that a single task may sort.
 CROWD = 1_000
 
-# Strings handed on at once.
-STRINGS_AT_ONCE = 200_000
+# Neighbouring strings at a crowded anchor that are decided together, step by step.
+WIDTHS = (64, 8, 1)
+
+# A digest that many pieces share is spread over so many tasks.
+SALTS = 32
 
 # Text positions handled at once; a position fits the low bits of a hash.
 PLACE_BITS = 20
@@ -91,7 +99,9 @@ def pieces_of(text: bytes, length: int = LENGTH) -> np.ndarray:
         first = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
         last = np.append(first[1:], len(places)) - 1
         at = places[first]
-        content = _mixed((hashes[last + length] - hashes[first]) * INVERSE_POWERS[first] + _mixed(((at - first) << 32 | (last - first)).astype(np.uint64)))
+        # Whole pieces are removed on equal digests, so these must be strong ones.
+        digests = b"".join([blake2b(text[a : b + length], digest_size=8).digest() for a, b in zip((first + base).tolist(), (last + base).tolist())])
+        content = np.frombuffer(digests, np.uint64) ^ _mixed(((at - first) << 32 | (last - first)).astype(np.uint64))
         found.append(np.stack([first + base, at + base, last + base, grams[at].view(np.int64), content.view(np.int64)], axis=1))
     return np.concatenate(found) if found else np.zeros((0, 5), np.int64)
 
@@ -184,31 +194,72 @@ def _cut_batches(length: int):
     return batches
 
 
-def _string_batches(length: int):
-    """A digest for each string of the pieces, with its place."""
-
-    def frame(found: list[np.ndarray]) -> pd.DataFrame:
-        return pd.DataFrame(np.concatenate(found), columns=["digest_a", "digest_b", "key_a", "key_b", "start"])
+def _crowd_batches(length: int):
+    """Each piece of the texts with its strings: those with ``low`` to ``high`` bytes before the anchor."""
 
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found, size = [], 0
+            rows = []
             for a, b, text, pieces in part.itertuples(index=False):
                 data = text.encode()
-                for p in pieces:
-                    starts = np.arange(p["first"], p["last"] + 1, dtype=np.int64)
-                    digests = b"".join(hashlib.blake2b(data[i : i + length], digest_size=16).digest() for i in starts.tolist())
-                    found.append(np.column_stack((np.frombuffer(digests, np.int64).reshape(-1, 2), np.full_like(starts, a), np.full_like(starts, b), starts)))
-                    size += len(starts)
-                    if size >= STRINGS_AT_ONCE:
-                        yield frame(found)
-                        found, size = [], 0
-            if found:
-                yield frame(found)
+                rows += [(a, b, p["at"], p["at"] - p["last"], p["at"] - p["first"], data[p["first"] : p["last"] + length]) for p in pieces]
+            yield pd.DataFrame(rows, columns=["key_a", "key_b", "at", "low", "high", "piece"])
+
+    return batches
+
+
+def _digest_batches(length: int, width: int, parent: int):
+    """Two digests for every ``width`` neighbouring strings of a piece: of what they have in common and of all they cover.
+
+    A piece that doesn't have all of these strings has no text that covers them.
+    """
+
+    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            rows = []
+            for a, b, at, low, high, piece, undecided in part.itertuples(index=False):
+                for group in (g for above in undecided for g in range(above * parent // width, (above + 1) * parent // width)):
+                    least, most = group * width, min((group + 1) * width - 1, length - ANCHOR_BYTES)
+                    if most < low or least > high or least > most:
+                        continue
+                    texts = [(False, piece[high - least : high - most + length])]
+                    if low <= least and most <= high:
+                        texts.append((True, piece[high - most : high - least + length]))
+                    for whole, text in texts:
+                        digest = blake2b(text, digest_size=16, salt=group.to_bytes(8, "big") + bytes([whole])).digest()
+                        rows.append((a, b, at, group, whole, *np.frombuffer(digest, np.int64).tolist()))
+            yield pd.DataFrame(rows, columns=["key_a", "key_b", "at", "group", "whole", "digest_a", "digest_b"])
 
     return batches
 
 
+def _crowded_repeats(pieces: DataFrame, length: int, folder: str) -> DataFrame:
+    """(key_a, key_b, start, stop) of all repeated strings among the pieces, neighbours together."""
+    spark, piece = pieces.sparkSession, ["key_a", "key_b", "at"]
+    parent = 1 << length.bit_length()  # all strings of an anchor
+    undecided, found = pieces.withColumn("undecided", F.array(F.lit(0))), []
+    for width in WIDTHS:
+        path = f"{folder}/{width}"
+        undecided.mapInPandas(
+            _digest_batches(length, width, parent), "key_a long, key_b long, at int, group int, whole boolean, digest_a long, digest_b long"
+        ).write.parquet(f"{path}-digests")
+        digests = spark.read.parquet(f"{path}-digests")
+        one = F.min(F.when(F.col("whole"), F.struct(*piece, "group"))).alias("one")
+        repeated = digests.groupBy("digest_a", "digest_b").agg(F.count(F.lit(1)).alias("n"), one).where("n > 1")
+        salted = repeated.select("digest_a", "digest_b", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+        own = digests.withColumn("salt", F.pmod(F.xxhash64(*piece), F.lit(SALTS)).cast("int"))
+        met = own.join(salted, ["digest_a", "digest_b", "salt"], "left_semi")
+        met.groupBy(*piece, "group").agg(F.bool_or("whole").alias("decided")).write.parquet(f"{path}-met")
+        met = spark.read.parquet(f"{path}-met")
+        most = F.least((F.col("group") + 1) * width - 1, F.lit(length - ANCHOR_BYTES))
+        found.append(met.where("decided").select("key_a", "key_b", (F.col("at") - most).alias("start"), (F.col("at") - F.col("group") * width + length).alias("stop")))
+        # Undecided strings may equal decided ones, so one piece for each text found stays.
+        left = met.where("not decided").select(*piece, "group").unionByName(repeated.where("one is not null").select("one.*"))
+        left = left.groupBy(*piece).agg(F.collect_set("group").alias("undecided"))
+        undecided, parent = pieces.join(left, piece), width
+    return reduce(DataFrame.unionByName, found)
+
+
 def _compared(length: int):
     """Compares the pieces of each anchor; rows come sorted by anchor."""
 
@@ -287,10 +338,8 @@ def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = whole.unionByName(partly)
     crowded = shared.where("differing and crowded")
     if not crowded.isEmpty():
-        cut(crowded).write.parquet(f"{folder}-crowded")
-        strings = spark.read.parquet(f"{folder}-crowded").mapInPandas(_string_batches(length), "digest_a long, digest_b long, key_a long, key_b long, start int")
-        repeated = strings.groupBy("digest_a", "digest_b").count().where("count > 1").drop("count")
-        found = found.unionByName(strings.join(repeated, ["digest_a", "digest_b"], "left_semi").select("key_a", "key_b", "start", (F.col("start") + length).alias("stop")))
+        cut(crowded).mapInPandas(_crowd_batches(length), "key_a long, key_b long, at int, low int, high int, piece binary").write.parquet(f"{folder}-crowded/pieces")
+        found = found.unionByName(_crowded_repeats(spark.read.parquet(f"{folder}-crowded/pieces"), length, f"{folder}-crowded"))
     spans = found.groupBy("key_a", "key_b").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return (
