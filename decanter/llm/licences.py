@@ -5,8 +5,9 @@ pairs tells the licence families apart from ordinary text, its unknown class.
 Terms that too few training rows hold carry no weight and are not counted.
 It is trained on the notices below, each in many copies with words left out, and
 on paragraphs drawn from the corpus itself, without those that speak of licences
-or repeat a notice or a part of one. A part of those paragraphs is held out: the probability that a notice needs is set so that at most one in a
-thousand of them would pass. A predicted paragraph is confirmed if it holds most
+or repeat a notice or a part of one. A part of those paragraphs is held out: the
+probability that a notice needs is set so that at most one in a thousand of them
+would pass. A predicted paragraph is confirmed if it holds most
 of the word pairs of one of its family's notices.
 
 Everything runs as DataFrame operations in the JVM. Scoring reads each document
@@ -44,6 +45,11 @@ NOTICES = {
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
+    "CC0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "This work is dedicated to the public domain under the CC0 1.0 Universal Public Domain Dedication.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
     "Creative Commons": [
         "Licensed under CC BY 4.0.",
         "Licensed under CC BY-SA 4.0.",
@@ -57,6 +63,16 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "LGPL": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
@@ -99,6 +115,11 @@ LEAST_LINE_SHARE = 0.4
 LEAST_LINE_PAIRS = 3
 
 
+# A line break that ends a paragraph: the next line doesn't go on in lower case, after
+# marks that start a comment. In comments, a line that breaks off after a word goes on too.
+PARAGRAPH_END = r"\n(?![ \t#*/;%-]*+\p{Ll})(?!(?<=[\p{L},]\n)[ \t]*+[#*/;%-]++[ \t]*+\p{Lu})"
+
+
 def words_of(text: Column) -> Column:
     """Lower-case words and numbers of a paragraph."""
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
@@ -133,8 +154,11 @@ def repeats_notice() -> Column:
 
 
 def paragraphs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(doc_id, paragraph, text, words, terms) for every line with a word, lines numbered from 0."""
-    lines = docs.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("paragraph", "text"))
+    """(doc_id, paragraph, text, words, terms) for every paragraph with a word, numbered from 0.
+
+    Each line is a paragraph, but the lines of a wrapped sentence belong together.
+    """
+    lines = docs.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, PARAGRAPH_END)).alias("paragraph", "text"))
     spoken = lines.where(F.col("text").rlike(r"[\p{L}\p{N}]")).withColumn("words", words_of(F.col("text")))
     return spoken.withColumn("terms", terms_of(F.col("words")))
 
@@ -159,7 +183,7 @@ def training_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFram
 def licence_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each paragraph predicted to be a licence notice.
 
-    Columns: doc_id, paragraph (line number from 0), licence, probability,
+    Columns: doc_id, paragraph (from 0, wrapped lines counting as one), licence, probability,
     overlap (largest share of a notice's word pairs found) and confirmed. Null
     and empty texts have no paragraphs. Repeated rows each give their own; an
     empty table gives an empty result.

@@ -48,4 +48,30 @@ def test_wrapped_notices_are_not_ordinary_text(spark):
     assert "reads the" in kept and not kept & {"binary forms", "following conditions", "hereby granted", "associated documentation"}
     whole = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
     docs = spark.createDataFrame([(i, f"{t}\n{whole}", "clash", 1) for i, t in enumerate(texts)], SCHEMA)
-    assert licence_paragraphs(docs).where("confirmed and licence = 'BSD' and paragraph = 6").count() == len(texts)
+    assert licence_paragraphs(docs).where("confirmed and licence = 'BSD' and paragraph = 3").count() == len(texts)
+
+
+def test_wrapped_notices_are_found(spark):
+    # Headers of public licences, wrapped as in source files.
+    headers = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "of this software and associated documentation files (the \"Software\"), to deal\n"
+        "in the Software without restriction, including without limitation the rights",
+        "GPL": "# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or",
+        "LGPL": " * This library is free software; you can redistribute it and/or\n"
+        " * modify it under the terms of the GNU Lesser General Public\n"
+        " * License as published by the Free Software Foundation; either",
+        "BSD": "// Redistribution and use in source and binary forms, with or without\n"
+        "// modification, are permitted provided that the following conditions are met:",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\n"
+        "purpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.",
+        "CC0": "To the extent possible under law, the author has waived all copyright\nand related or neighboring rights to this work.",
+    }
+    filler = [f"Day {i} was a long day.\nThe {i} birds flew to the {i % 7} trees of the hill\nand the rain fell on {i * 7} roofs." for i in range(300)]
+    texts = [*(f"Hill Press\n\n{header}\n\nimport os" for header in headers.values()), *filler]
+    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {(r.doc_id, r.licence) for r in licence_paragraphs(docs).where("confirmed").collect()}
+    assert got == set(enumerate(headers))
