@@ -250,19 +250,20 @@ def start_label_join(
     within: str = "7 days",
     trigger=None,
     max_files: int = 50,
+    late: str = "90 days",
 ) -> StreamingQuery:
     """Pair sale and label lines of the same invoice arriving within ``within``.
 
-    Both streams advance in arrival order and the global watermark follows
-    the slower one, so a pair is never missed; join state older than the
-    window plus one day of slack is dropped.
+    Files may land out of order, as in a backfill: a line still finds its pairs if
+    the lines landed so far, in the slower of both streams, arrived at most ``late``
+    after it. Lines that land later than that can lose pairs, so load longer
+    backfills with the batch job. State is kept for ``within`` plus ``late``.
     """
-    slack = "1 day"
     sales = facts.usable_sales(L.sale_lines(line_stream(spark, sale_paths.landing, max_files=max_files)))
-    s = sales.select("invoice", F.col("line_id").alias("sale_line_id"), F.col("arrived_at").alias("sale_at")).withWatermark("sale_at", slack)
+    s = sales.select("invoice", F.col("line_id").alias("sale_line_id"), F.col("arrived_at").alias("sale_at")).withWatermark("sale_at", late)
     lab = L.label_lines(line_stream(spark, label_landing, L.LABEL_LINE_SCHEMA, max_files=max_files)).select(
         F.col("invoice").alias("label_invoice"), F.col("line_id").alias("label_line_id"), "label", F.col("arrived_at").alias("label_at")
-    ).withWatermark("label_at", slack)
+    ).withWatermark("label_at", late)
     cond = (
         (F.col("invoice") == F.col("label_invoice"))
         & (F.col("label_at") >= F.col("sale_at") - F.expr(f"INTERVAL {within}"))
@@ -286,9 +287,9 @@ def start_late_daily_totals(spark: SparkSession, paths: StreamPaths, late_days:
     """
     lines = L.with_sale_fields(line_stream(spark, paths.landing, max_files=max_files))
     amount, day = V.exact_amount(F.col("sale_amount")), V.calendar_date(F.col("sale_date"))
-    usable = ~L.is_header_by_prefix(F.col("value")) & (F.col("n_fields") >= L.FULL_SALE_FIELDS) & amount.isNotNull()
+    usable = ~L.is_header_by_prefix(F.col("value")) & (F.col("n_fields") >= L.FULL_SALE_FIELDS) & V.is_plain_decimal(F.col("sale_amount"))
     on_time = F.unix_micros("arrived_at") <= _closing(day, late_days)
-    counted = lines.withColumn("sale_date", F.when(usable & on_time, day)).withColumn("amount", amount)
+    counted = lines.withColumn("sale_date", F.when(usable & on_time, day)).withColumn("amount", F.when(F.col("sale_date").isNotNull(), amount))
     totals = counted.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("n_lines"), agg.total_sales_expr().alias("total_sales"), F.max(F.unix_micros("arrived_at")).alias("latest")
     )

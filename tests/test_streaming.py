@@ -148,3 +148,39 @@ def test_dedupe_state_on_disk_store(spark, paths):
         spark.conf.set(key, before)
     got = {r.invoice: r.line_id for r in jobs.current_first_lines(spark, paths).collect()}
     assert got == {"INV-1": 0, "INV-2": 1, "INV-3": 2, "INV-4": 5, "INV-5": 7, "INV-6": 8}
+
+
+@pytest.mark.parametrize(
+    "start, current, batch_job",
+    [(jobs.start_family_counts, jobs.current_family_counts, batch.family_counts), (jobs.start_top_words, jobs.current_top_words, batch.top_words)],
+)
+def test_a_batch_killed_after_its_write_counts_once(spark, paths, scratch_dir, monkeypatch, start, current, batch_job):
+    """The write of the second micro-batch is done, but the job ends before Spark records it."""
+    _land(paths.landing, DELIVERIES)
+    write = jobs.T.write_batch_partition
+
+    def killed(df, path, batch_id):
+        write(df, path, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("killed after the write")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.T, "write_batch_partition", killed)
+        with pytest.raises(Exception, match="killed"):
+            jobs.run_to_end(start(spark, paths, max_files=1))
+    jobs.run_to_end(start(spark, paths, max_files=1))
+    assert spark_rows(current(spark, paths)) == spark_rows(batch_job(spark, _all_lines_dir(spark, scratch_dir)))
+
+
+def test_backfilled_files_keep_their_label_pairs(spark, paths, scratch_dir):
+    labels = os.path.join(scratch_dir, "labels")
+    day = lambda n: dt.datetime(2020, 5, 1, tzinfo=UTC) + dt.timedelta(days=n)
+    _land(paths.landing, [(day(n), [_line(f"S{n}", "05/01/2020", "X", "RUM", "1.00")]) for n in (0, 20, 40)])
+    _land(labels, [(day(n), [f"S{n}\tRum", f"L{n}\tRum"]) for n in (1, 21, 41)] + [(day(2), ["S0\tRum"])])
+    jobs.run_to_end(jobs.start_label_join(spark, paths, labels, max_files=1))
+    # Sales of the labels L1 and L21 land weeks after later files.
+    _land(paths.landing, [(day(n), [_line(f"L{n}", "05/01/2020", "X", "RUM", "1.00")]) for n in (1, 21)], first_id=100, first_file=9)
+    _land(labels, [(day(1), ["S0\tVodka"])], first_id=100, first_file=9)
+    jobs.run_to_end(jobs.start_label_join(spark, paths, labels, max_files=1))
+    pairs = sorted((r.invoice, r.label) for r in jobs.current_label_pairs(spark, paths).collect())
+    assert pairs == [("L1", "Rum"), ("L21", "Rum"), ("S0", "Rum"), ("S0", "Vodka")]
