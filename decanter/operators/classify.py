@@ -34,6 +34,21 @@ def invoice_labels(sales: DataFrame) -> DataFrame:
     return with_label(with_category(sales)).select("invoice", "label")
 
 
+def labels_from_keywords(sales: DataFrame, keywords: DataFrame, fallback: str = LABEL_FALLBACK) -> DataFrame:
+    """(line_id, invoice, label) by the first of the ranked keywords that occurs in the category name.
+
+    ``keywords`` has rank and word, a short list such as the most frequent words. The
+    label is the keyword with only its first letter upper-case. Rank decides, not the
+    position in the name.
+    """
+    ranked = F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda keyword: keyword.word)
+    one_row = keywords.agg(ranked.alias("_keywords"))
+    first = F.get(F.filter("_keywords", lambda word: F.col("category_name").contains(word)), F.lit(0))
+    found = with_category(sales).join(F.broadcast(one_row)).select("line_id", "invoice", first.alias("_word"))
+    label = F.concat(F.upper(F.substring("_word", 1, 1)), F.lower(F.expr("substring(_word, 2)")))
+    return found.select("line_id", "invoice", F.coalesce(label, F.lit(fallback)).alias("label"))
+
+
 def count_by_family(df: DataFrame) -> DataFrame:
     """Lines per family; families without lines get no row.
 

@@ -183,6 +183,17 @@ def run_label_holdout(spark: SparkSession, tables_dir: str, out_dir: str) -> dic
     return {"accuracy": {row.label or "all": round(row.accuracy, 4) for row in rows}}
 
 
+def run_labels_from_top_words(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
+    """Write the keywords in order of rank, then invoice and label of every sale line by them."""
+    path = _path(out_dir, "keywords")
+    write_tsv(batch.top_words(spark, tables_dir).orderBy("rank").select("rank", "word"), path, single_file=True)
+    parts = F.split(F.col("value"), "\t", -1)
+    keywords = spark.read.text(path).select(F.get(parts, F.lit(0)).cast("int").alias("rank"), F.get(parts, F.lit(1)).alias("word"))
+    labels = classify.labels_from_keywords(batch.parsed_sales(spark, tables_dir), keywords)
+    write_tsv(labels.select("invoice", "label"), _path(out_dir, "invoice_labels"))
+    return {}
+
+
 def _run_report(name: str):
     def run(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
         write_table(getattr(reports, name)(spark, tables_dir), _path(out_dir, name))
@@ -191,8 +202,21 @@ def _run_report(name: str):
     return run
 
 
+# Reports that are written as one table.
+REPORTS = (
+    "month_totals_as_known",
+    "category_affinity",
+    "store_directory",
+    "amount_mismatches",
+    "clean_sales",
+    "local_market_share",
+    "sales_corrections",
+    "archive_sales",
+)
+
 RUNS = {
-    **{name: _run_report(name) for name in ("month_totals_as_known", "category_affinity", "store_directory", "amount_mismatches")},
+    **{name: _run_report(name) for name in REPORTS},
+    "labels_from_top_words": run_labels_from_top_words,
     "label_classifier_holdout": run_label_holdout,
     "family_counts": run_family_counts,
     "family_counts_quote_blind": lambda s, t, o: run_family_counts(s, t, o, quote_aware=False),

@@ -188,19 +188,51 @@ def read_labels(lines: DataFrame) -> DataFrame:
 ENRICHED_FIELDS = ("invoice", "month", "city", "sale_amount", "location", "label")
 
 
+def archive_fields(value: Column) -> Column:
+    """Fields of a joined line; the empty one after its closing tab is dropped."""
+    parts = F.split(value, "\t", -1)
+    return F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+
+
 def read_enriched(lines: DataFrame) -> DataFrame:
     """Archive of older joined lines split into named columns.
 
     One trailing empty field (the line ends in a tab) is dropped and
     ``n_fields`` counts the rest, so label-only and doubled lines stay visible.
     """
-    parts = F.split(F.col("value"), "\t", -1)
-    trimmed = F.when(
-        F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)
-    ).otherwise(parts)
-    staged = lines.withColumn("_parts", trimmed)
+    staged = lines.withColumn("_parts", archive_fields(F.col("value")))
     return staged.select(
         "line_id",
         *[F.get(F.col("_parts"), F.lit(i)).alias(name) for i, name in enumerate(ENRICHED_FIELDS)],
         F.size("_parts").cast("int").alias("n_fields"),
     )
+
+
+SALE_IN_ARCHIVE = ("month", "city", "sale_amount", "location")
+
+
+def read_archived_sales(lines: DataFrame) -> DataFrame:
+    """Every single sale of the archive, also where one line holds several.
+
+    After the invoice come its sales of four fields each, the fourth a point text,
+    and then its labels. All sales of a line carry all its labels, in order. Lines
+    without a sale give no row.
+    """
+    split = materialize(lines, "_parts", archive_fields(F.col("value")))
+    locations = F.filter("_parts", lambda _, at: (at > 0) & (at % 4 == 0))
+    first_other = F.array_position(F.transform(locations, lambda text: text.startswith("POINT")), False)
+    counted = materialize(split, "_n", F.when(first_other == 0, F.size(locations)).otherwise(first_other - 1).cast("int")).where("_n > 0")
+
+    def sale(number: Column) -> Column:
+        fields = [F.get("_parts", (number - 1) * 4 + at).alias(name) for at, name in enumerate(SALE_IN_ARCHIVE, 1)]
+        return F.struct(number.alias("sale_no"), *fields)
+
+    gathered = counted.select(
+        "line_id",
+        F.get("_parts", F.lit(0)).alias("invoice"),
+        F.slice("_parts", F.col("_n") * 4 + 2, F.size("_parts")).alias("labels"),
+        F.transform(F.sequence(F.lit(1), F.col("_n")), sale).alias("_sales"),
+    )
+    return gathered.select("line_id", "invoice", "labels", F.explode("_sales").alias("_sale")).select(
+        "line_id", "_sale.sale_no", "invoice", *[f"_sale.{name}" for name in SALE_IN_ARCHIVE], "labels"
+    )

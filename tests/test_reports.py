@@ -15,7 +15,17 @@ from decanter.sources import lines as L
 from tests.compare import assert_same, spark_rows
 from tests.conftest import tables
 
-JOBS = ["month_totals_as_known", "category_affinity", "store_directory", "amount_mismatches"]
+JOBS = [
+    "month_totals_as_known",
+    "category_affinity",
+    "store_directory",
+    "amount_mismatches",
+    "clean_sales",
+    "local_market_share",
+    "sales_corrections",
+    "labels_from_top_words",
+    "archive_sales",
+]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
