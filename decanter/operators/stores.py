@@ -119,9 +119,11 @@ def local_market_share(stores: DataFrame, radius_km: float = 10.0) -> DataFrame:
     ``stores`` has store_id, longitude, latitude and total_sales (exact). Stores without a
     position on the globe are left out everywhere. Stores at one point count as one
     site, and a site is only compared with those in its own and adjoining cubes whose
-    side is the radius.
+    side is the radius. The stores are read three times, so their figures are saved first.
     """
-    placed = stores.where("abs(longitude) <= 180 and abs(latitude) <= 90")
+    checkpoint_root(stores.sparkSession)
+    wanted = stores.select("store_id", "longitude", "latitude", "total_sales")
+    placed = wanted.where("abs(longitude) <= 180 and abs(latitude) <= 90").checkpoint()
     sites = placed.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).alias("n"), F.sum("total_sales").alias("sales"))
     others = sites.withColumns(_cell(F.col("longitude"), F.col("latitude"), radius_km)).withColumnsRenamed(
         {"longitude": "other_longitude", "latitude": "other_latitude"}
