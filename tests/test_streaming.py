@@ -184,3 +184,10 @@ def test_backfilled_files_keep_their_label_pairs(spark, paths, scratch_dir):
     jobs.run_to_end(jobs.start_label_join(spark, paths, labels, max_files=1))
     pairs = sorted((r.invoice, r.label) for r in jobs.current_label_pairs(spark, paths).collect())
     assert pairs == [("L1", "Rum"), ("L21", "Rum"), ("S0", "Rum"), ("S0", "Vodka")]
+
+
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, paths):
+    _land(paths.landing, DELIVERIES[:1] * 60)
+    jobs.run_to_end(jobs.start_family_counts(spark, paths))
+    assert {r.family: r.n for r in jobs.current_family_counts(spark, paths).collect()} == {"VODKA": 60, "RUM": 60}
+    assert [r.batch_id for r in jobs.T.read_batches(spark, paths.output).select("batch_id").distinct().collect()] == [0]
