@@ -191,3 +191,12 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, paths):
     jobs.run_to_end(jobs.start_family_counts(spark, paths))
     assert {r.family: r.n for r in jobs.current_family_counts(spark, paths).collect()} == {"VODKA": 60, "RUM": 60}
     assert [r.batch_id for r in jobs.T.read_batches(spark, paths.output).select("batch_id").distinct().collect()] == [0]
+
+
+def test_dedupe_keeps_its_state_on_disk_and_the_session_as_it_was(spark, paths):
+    before = {key: spark.conf.get(key, None) for key in jobs.DISK_STATE}
+    _land(paths.landing, DELIVERIES)
+    jobs.run_to_end(jobs.start_invoice_dedupe(spark, paths))
+    assert {key: spark.conf.get(key, None) for key in jobs.DISK_STATE} == before
+    files = [name for _, _, names in os.walk(os.path.join(paths.checkpoint, "state")) for name in names]
+    assert any(name.endswith(".changelog") for name in files)
