@@ -200,3 +200,23 @@ def test_dedupe_keeps_its_state_on_disk_and_the_session_as_it_was(spark, paths):
     assert {key: spark.conf.get(key, None) for key in jobs.DISK_STATE} == before
     files = [name for _, _, names in os.walk(os.path.join(paths.checkpoint, "state")) for name in names]
     assert any(name.endswith(".changelog") for name in files)
+
+
+@pytest.mark.parametrize(
+    "start, state",
+    [
+        (jobs.start_top_words, "state/0"),
+    ],
+)
+def test_small_state_has_few_partitions(spark, paths, start, state):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    _land(paths.landing, DELIVERIES[:1])
+    try:
+        spark.conf.set(key, "40")
+        jobs.run_to_end(start(spark, paths))
+        assert spark.conf.get(key) == "40"
+    finally:
+        spark.conf.set(key, before)
+    partitions = [name for name in os.listdir(os.path.join(paths.checkpoint, state)) if name.isdigit()]
+    assert len(partitions) == jobs.SMALL_STATE_PARTITIONS
