@@ -205,7 +205,9 @@ def test_dedupe_keeps_its_state_on_disk_and_the_session_as_it_was(spark, paths):
 @pytest.mark.parametrize(
     "start, state",
     [
+        (jobs.start_family_counts, "state/0"),
         (jobs.start_top_words, "state/0"),
+        (jobs.start_hourly_family_counts, "state/0"),
         (jobs.start_city_month_summary, "summary/state/0"),
         (jobs.start_word_counts, "state/0"),
         (jobs.start_late_daily_totals, "state/0"),
