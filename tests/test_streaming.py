@@ -225,3 +225,10 @@ def test_small_state_has_few_partitions(spark, paths, start, state):
         spark.conf.set(key, before)
     partitions = [name for name in os.listdir(os.path.join(paths.checkpoint, state)) if name.isdigit()]
     assert len(partitions) == jobs.SMALL_STATE_PARTITIONS
+
+
+@pytest.mark.parametrize("start", [jobs.start_validation])
+def test_a_backlog_without_state_is_one_micro_batch(spark, paths, start):
+    _land(paths.landing, DELIVERIES[:1] * 60)
+    jobs.run_to_end(start(spark, paths))
+    assert [name for name in os.listdir(os.path.join(paths.checkpoint, "commits")) if name.isdigit()] == ["0"]
