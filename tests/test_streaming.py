@@ -227,7 +227,7 @@ def test_small_state_has_few_partitions(spark, paths, start, state):
     assert len(partitions) == jobs.SMALL_STATE_PARTITIONS
 
 
-@pytest.mark.parametrize("start", [jobs.start_validation])
+@pytest.mark.parametrize("start", [jobs.start_validation, jobs.start_sales_ingest])
 def test_a_backlog_without_state_is_one_micro_batch(spark, paths, start):
     _land(paths.landing, DELIVERIES[:1] * 60)
     jobs.run_to_end(start(spark, paths))
