@@ -18,6 +18,9 @@ TOO_FINE = rf"\.[0-9]{{{FRACTION_DIGITS}}}[0-9]*[1-9]"
 # Money as stored by the amount parser: cents, up to 16 integer digits.
 MONEY = "decimal(18,2)"
 
+# A point text without its parentheses: a tag, two plain decimals and perhaps further tokens.
+POINT = r"^[^ ]*+ -?[0-9]+(\.[0-9]+)? -?[0-9]+(\.[0-9]+)?( |\z)"
+
 # Text of a location whose point is unknown.
 UNKNOWN_POINT = "POINT (null,null)"
 
@@ -78,6 +81,12 @@ def point_struct(location: Column) -> Column:
     )
 
 
+def is_point(location: Column) -> Column:
+    """Whether :func:`point_struct` reads the text, found without splitting it."""
+    bare = F.replace(F.replace(location, F.lit("("), F.lit("")), F.lit(")"), F.lit(""))
+    return F.coalesce(bare.rlike(POINT), F.lit(False))
+
+
 def point_state(location: Column) -> Column:
     """``empty``, ``known`` or ``malformed``."""
     return (

@@ -43,7 +43,7 @@ def failure_reason(
     """First failing check of a parsed sale line, NULL for a good line."""
     return F.coalesce(
         summary_failure(n_fields, sale_date, sale_amount),
-        F.when((location != "") & V.point_struct(location).isNull(), F.lit("bad_location")),
+        F.when((location != "") & ~V.is_point(location), F.lit("bad_location")),
     )
 
 

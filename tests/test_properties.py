@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from decanter.functions.csv import has_fields, raw_fields, second_field_unquoted, unquote
+from decanter.functions.values import is_point, point_struct
 from decanter.operators import aggregate as agg
 from decanter.operators import analytics, classify, facts, joins
 from decanter.plans import batch
@@ -92,3 +93,16 @@ def test_running_total_ends_at_city_total(spark):
     full = dated.groupBy("city").agg(F.sum("amount").cast("double").alias("t"))
     for r in last.join(full, "city").collect():
         assert r.r == pytest.approx(r.t)
+
+
+TOKENS = st.sampled_from(["POINT", "(", ")", " ", " ", " ", "-", "1", "-93.6", "41.5", "(41.5", "41.5)", ".", "\n", "x"])
+
+
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(TOKENS, max_size=9).map("".join), min_size=1, max_size=200))
+def test_a_point_found_without_splitting_is_one_that_can_be_read(spark, texts):
+    texts += ["POINT (-93.6 41.5)", " 1 2", "POINT (1 2 3)", "POINT  1 2", "POINT (1 2\n)", "POINT (1 2x)", "POINT 1", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", is_point(F.col("t")).alias("found"), point_struct(F.col("t")).isNotNull().alias("read")).collect()
+    assert [r for r in got if r.found != r.read] == []
+    assert any(r.found for r in got)
