@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from decanter.llm import shared_passages as module
 from decanter.llm.shared_passages import shared_passages
 
 
@@ -57,6 +58,14 @@ def test_crowded_anchors_are_spread_and_lose_nothing(spark):
     assert [tuple(r)[1:5] for r in got] == brute([(t or "").encode() for t in texts], 50)
 
 
+def test_common_digests_are_looked_up_in_place_and_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(module, "COMMON", 3)
+    texts = made_texts(random.Random(4))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = shared_passages(docs, length=50, crowd=1).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in got] == brute([(t or "").encode() for t in texts], 50)
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert shared_passages(spark.createDataFrame([], schema)).count() == 0
